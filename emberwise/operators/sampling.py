@@ -138,3 +138,26 @@ def class_weights(counts: dict) -> dict:
     n = sum(counts.values())
     k = len(counts)
     return {c: n / (k * nc) for c, nc in counts.items()}
+
+
+def global_positions(df: DataFrame, order_cols: list[str], position_col: str = "position",
+                     partitions: int | None = None) -> DataFrame:
+    """1-based position of every row in ascending ``order_cols`` order (keys must be unique).
+
+    Rows are range-partitioned and sorted within partitions; the in-partition
+    index comes from ``monotonically_increasing_id`` right after the sort,
+    and per-partition counts (one row per partition) give the offsets. No
+    step puts all rows in one task.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n_parts, *[q(c) for c in order_cols]).sortWithinPartitions(*[q(c) for c in order_cols])
+    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = tagged.withColumn("_pid", F.shiftright("_mid", 33)).withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    tagged = tagged.persist()
+    counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: small by construction.
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    out = tagged.join(F.broadcast(offsets), "_pid").withColumn(position_col, (F.col("_off") + F.col("_idx") + 1).cast("long"))
+    return out.drop("_mid", "_pid", "_idx", "_off")
