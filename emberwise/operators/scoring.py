@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.numeric import nan_to_null
@@ -51,8 +53,26 @@ def elementwise_mean(vectors: Column, width: int = N_CLASSES) -> Column:
 
 
 def softmax_member_mean(member_logits: Column, width: int = N_CLASSES) -> Column:
-    """Mean over ensemble members of each member's softmax probabilities."""
-    return elementwise_mean(F.transform(member_logits, softmax), width)
+    """Mean over ensemble members of each member's softmax probabilities.
+
+    A vectorised kernel over Arrow batches: the same arithmetic written with
+    nested higher-order functions is evaluated row by row by an interpreter
+    and measured several times slower.
+    """
+    return _softmax_member_mean_batch(member_logits)
+
+
+@F.pandas_udf("array<double>")
+def _softmax_member_mean_batch(logits: pd.Series) -> pd.Series:
+    out = [None] * len(logits)
+    for i, members in enumerate(logits):
+        if members is None or len(members) == 0 or any(m is None for m in members):
+            continue
+        z = np.array([np.asarray(m, dtype=float) for m in members])
+        z = z - z.max(axis=1, keepdims=True)
+        e = np.exp(z)
+        out[i] = (e / e.sum(axis=1, keepdims=True)).mean(axis=0).tolist()
+    return pd.Series(out)
 
 
 def majority_vote(votes: Column) -> tuple[Column, Column]:

@@ -19,6 +19,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a portfolio folder by its name."""
-    return spark.read.parquet(table_path(tables_dir, name))
+SMALL_TABLES = {RETENTION_ACTIONS_TABLE}
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one Parquet table of a portfolio folder by its name.
+
+    A table stored as fewer splits than the cluster's parallelism (one small
+    file with one row group) is spread round-robin over the default
+    parallelism, so per-value work after an unpivot is not done by one task.
+    Inputs that already have enough partitions are left as they are.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if spread and name not in SMALL_TABLES:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
