@@ -59,10 +59,15 @@ def softmax_member_mean(member_logits: Column, width: int = N_CLASSES) -> Column
     nested higher-order functions is evaluated row by row by an interpreter
     and measured several times slower.
     """
-    return _softmax_member_mean_batch(member_logits)
+    global _SOFTMAX_UDF
+    if _SOFTMAX_UDF is None:
+        _SOFTMAX_UDF = F.pandas_udf(_softmax_member_mean_batch, "array<double>")
+    return _SOFTMAX_UDF(member_logits)
+
+
+_SOFTMAX_UDF = None
 
 
-@F.pandas_udf("array<double>")
 def _softmax_member_mean_batch(logits: pd.Series) -> pd.Series:
     out = [None] * len(logits)
     for i, members in enumerate(logits):
