@@ -53,3 +53,54 @@ ORACLES = {
     "auc_binary": AUC_BINARY_SQL,
     "generation_throughput": GENERATION_THROUGHPUT_SQL,
 }
+
+
+def _normalized(col: str) -> str:
+    """DuckDB form of text normalisation: marks deleted, white-space runs to one space, trimmed."""
+    from ..functions.text import INVISIBLE_MARKS, WHITESPACE_RUN
+    marks = INVISIBLE_MARKS[1:-1]
+    return (f"trim(regexp_replace(translate({col}, '{marks}', ''), '{WHITESPACE_RUN}', ' ', 'g'), ' ')")
+
+
+def _standardized(col: str) -> str:
+    from ..functions.text import NULL_TOKENS, SENTINEL_TOKENS
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS + SENTINEL_TOKENS)
+    n = _normalized(col)
+    return f"CASE WHEN {n} IN ({tokens}) THEN NULL ELSE {n} END"
+
+
+def _label(col: str) -> str:
+    s = _standardized(col)
+    d = f"TRY_CAST(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN {s} END AS DOUBLE)"
+    return f"CASE WHEN {d} = floor({d}) AND {d} BETWEEN 1 AND 10 THEN CAST({d} AS TINYINT) END"
+
+
+LABEL_VALUES_SQL = f"""
+SELECT {_label('risk_score')} AS target_risk_class, count(*) AS n FROM policy_raw GROUP BY 1
+"""
+
+SEGMENT_RISK_DISCOUNT_SUMMARY_SQL = f"""
+WITH cust AS (
+  SELECT Customer_ID AS customer_id, CASE WHEN isnan(p_churn) THEN NULL ELSE p_churn END AS p
+  FROM (SELECT *, row_number() OVER (PARTITION BY Customer_ID ORDER BY prediction_id DESC) AS rn
+        FROM churn_predictions WHERE model_name = 'churn_boost_a') WHERE rn = 1),
+pol AS (
+  SELECT customer_id, received_at, policy_id, {_label('risk_score')} AS label, {_standardized('col_44')} AS coverage
+  FROM policy_raw),
+risk AS (
+  SELECT customer_id, label FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id
+                                 ORDER BY received_at DESC, policy_id DESC, label DESC, coverage DESC NULLS LAST) AS rn
+    FROM pol WHERE label IS NOT NULL AND customer_id IS NOT NULL) WHERE rn = 1),
+joined AS (
+  SELECT CASE WHEN p IS NULL THEN NULL WHEN p >= 0.7 THEN 'High' WHEN p >= 0.4 THEN 'Mid' ELSE 'Low' END AS segment,
+         CASE WHEN label IS NULL THEN NULL WHEN label <= 3 THEN 'Low' WHEN label <= 7 THEN 'Medium' ELSE 'High' END AS risk_level,
+         p, label
+  FROM cust LEFT JOIN risk USING (customer_id))
+SELECT segment, risk_level, count(*) AS n_customers, avg(p) AS avg_p_churn,
+       CAST(max(CASE WHEN label IS NULL OR label <= 7 THEN 10 ELSE 6 END) AS INTEGER) AS max_discount_pct
+FROM joined GROUP BY segment, risk_level
+"""
+
+ORACLES["label_values"] = LABEL_VALUES_SQL
+ORACLES["segment_risk_discount_summary"] = SEGMENT_RISK_DISCOUNT_SUMMARY_SQL
