@@ -55,3 +55,77 @@ def churn_feature_importance(spark: SparkSession, tables_dir: str, preset: str =
     _, data = churn_train_test(spark, tables_dir)
     booster = CM.fit_booster(CM.assemble(data.where(F.col("split") == "train")), preset)
     return CM.importance_table(spark, booster)
+
+
+def fit_and_save_churn_model(spark: SparkSession, tables_dir: str, path: str | None = None, preset: str = "a") -> str:
+    """Fit the feature state and the calibrated model on the train split and save both under ``path``."""
+    from ..session import shared_dir
+    state, data = churn_train_test(spark, tables_dir)
+    model = CM.fit_calibrated(data.where(F.col("split") == "train"), preset)
+    path = path or shared_dir(spark, "models", "churn", unique=True)
+    state.save(spark, f"{path}/features")
+    model.save(f"{path}/calibrated")
+    data.unpersist()
+    return path
+
+
+def load_churn_model(spark: SparkSession, path: str, preset: str = "a"):
+    """(feature state, calibrated model); a missing part raises."""
+    return CH.ChurnFeatureModel.load(spark, f"{path}/features"), CM.CalibratedChurnModel.load(f"{path}/calibrated", preset)
+
+
+CASE_FIELDS = [CH.CUSTOMER_KEY] + CH.MEASURES + CH.DATE_COLUMNS
+
+
+def churn_case_frame(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted cases as snapshot-shaped rows, rejected requests with a reason)."""
+    from ..functions.jsontext import json_integer, json_number, json_string, strict_json_object, vtype
+    churn = requests.where(F.col("kind") == "churn").withColumn("_v", strict_json_object(F.col("body")))
+    v = F.col("_v")
+    complete = F.lit(True)
+    for k in CASE_FIELDS:
+        complete = complete & vtype(v, f"$.values.{k}").isNotNull()
+    ok = v.isNotNull() & F.coalesce(vtype(v, "$.values").startswith("OBJECT"), F.lit(False)) & complete
+    reason = (F.when(v.isNull(), "not a JSON object").when(~F.coalesce(vtype(v, "$.values").startswith("OBJECT"), F.lit(False)),
+                                                            "no values object").otherwise("missing field"))
+    accepted = churn.where(ok).select(
+        "request_id", json_integer(v, f"$.values.{CH.CUSTOMER_KEY}").alias(CH.CUSTOMER_KEY),
+        *[json_number(v, f"$.values.{m}").alias(m) for m in CH.MEASURES],
+        *[json_string(v, f"$.values.{d}").alias(d) for d in CH.DATE_COLUMNS])
+    rejected = churn.where(~ok).select("request_id", "body", reason.alias("reason"))
+    return accepted, rejected
+
+
+def score_churn_case_rows(state, model, cases: DataFrame) -> DataFrame:
+    from ..operators import scoring as SC
+    feats = state.transform(cases, keep=["request_id", CH.CUSTOMER_KEY], ref=F.col(CH.EXPIRY)).fillna(0.0, subset=CH.FEATURES)
+    scored = model.fold_scores(feats)
+    return scored.select("request_id", CH.CUSTOMER_KEY, F.round("p_churn", 6).alias("p_churn"),
+                         SC.churn_segment(F.col("p_churn")).alias("churn_segment"),
+                         SC.top_magnitude_names([F.col(f) for f in CH.FEATURES], CH.FEATURES).alias("churn_top_reasons"))
+
+
+def score_churn_cases(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Churn case requests scored by the saved calibrated model, with segment and magnitude reasons."""
+    from ..sources.tables import CASE_REQUESTS_TABLE
+    path = model_path or fit_and_save_churn_model(spark, tables_dir)
+    state, model = load_churn_model(spark, path)
+    cases, _ = churn_case_frame(read_table(spark, tables_dir, CASE_REQUESTS_TABLE))
+    return score_churn_case_rows(state, model, cases)
+
+
+def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the fitted churn state and calibrated model, reload them and compare test-split scores."""
+    from ..session import shared_dir
+    state, data = churn_train_test(spark, tables_dir)
+    train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
+    model = CM.fit_calibrated(train, "a")
+    path = shared_dir(spark, "models", "churn_roundtrip", unique=True)
+    state.save(spark, f"{path}/features")
+    model.save(f"{path}/calibrated")
+    state2, model2 = load_churn_model(spark, path)
+    before = model.fold_scores(test).select("record_id", F.col("p_churn").alias("p_before"))
+    after = model2.fold_scores(test).select("record_id", F.col("p_churn").alias("p_after"))
+    cmp = before.join(after, "record_id").agg(F.count("*").alias("n_rows"), F.max(F.abs(F.col("p_before") - F.col("p_after"))).alias("max_abs_diff"))
+    same_state = state2.to_json() == state.to_json()
+    return cmp.select(F.lit(path).alias("model_path"), F.lit(same_state).alias("feature_state_equal"), "n_rows", "max_abs_diff")
