@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -57,27 +56,23 @@ def softmax_member_mean(member_logits: Column, width: int = N_CLASSES) -> Column
 
     A vectorised kernel over Arrow batches: the same arithmetic written with
     nested higher-order functions is evaluated row by row by an interpreter
-    and measured several times slower.
+    and measured several times slower. The kernel is a nested function so it
+    ships to Python workers by value and needs only NumPy and pandas there.
     """
-    global _SOFTMAX_UDF
-    if _SOFTMAX_UDF is None:
-        _SOFTMAX_UDF = F.pandas_udf(_softmax_member_mean_batch, "array<double>")
-    return _SOFTMAX_UDF(member_logits)
-
-
-_SOFTMAX_UDF = None
-
-
-def _softmax_member_mean_batch(logits: pd.Series) -> pd.Series:
-    out = [None] * len(logits)
-    for i, members in enumerate(logits):
-        if members is None or len(members) == 0 or any(m is None for m in members):
-            continue
-        z = np.array([np.asarray(m, dtype=float) for m in members])
-        z = z - z.max(axis=1, keepdims=True)
-        e = np.exp(z)
-        out[i] = (e / e.sum(axis=1, keepdims=True)).mean(axis=0).tolist()
-    return pd.Series(out)
+    def kernel(logits: pd.Series) -> pd.Series:
+        import numpy
+        import pandas
+        out = [None] * len(logits)
+        for i, members in enumerate(logits):
+            if members is None or len(members) == 0 or any(m is None for m in members):
+                continue
+            z = numpy.array([numpy.asarray(m, dtype=float) for m in members])
+            z = z - z.max(axis=1, keepdims=True)
+            e = numpy.exp(z)
+            out[i] = (e / e.sum(axis=1, keepdims=True)).mean(axis=0).tolist()
+        return pandas.Series(out, dtype=object)
+
+    return F.pandas_udf(kernel, "array<double>")(member_logits)
 
 
 def majority_vote(votes: Column) -> tuple[Column, Column]:
