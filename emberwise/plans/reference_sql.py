@@ -46,7 +46,7 @@ SELECT model_name, count(*) AS n_responses, sum(token_count)::BIGINT AS total_to
 FROM llm_responses GROUP BY model_name
 """
 
-ORACLES = {
+SQL_BY_JOB = {
     "churn_segment": CHURN_SEGMENT_SQL,
     "dedup_keep_last": DEDUP_KEEP_LAST_SQL,
     "brier_score": BRIER_SCORE_SQL,
@@ -102,5 +102,5 @@ SELECT segment, risk_level, count(*) AS n_customers, avg(p) AS avg_p_churn,
 FROM joined GROUP BY segment, risk_level
 """
 
-ORACLES["label_values"] = LABEL_VALUES_SQL
-ORACLES["segment_risk_discount_summary"] = SEGMENT_RISK_DISCOUNT_SUMMARY_SQL
+SQL_BY_JOB["label_values"] = LABEL_VALUES_SQL
+SQL_BY_JOB["segment_risk_discount_summary"] = SEGMENT_RISK_DISCOUNT_SUMMARY_SQL
