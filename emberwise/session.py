@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,26 +51,17 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 def shared_dir(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     """A folder under the cluster's shared checkpoint location.
 
-    Streaming checkpoints, persisted models and lineage-cutting tables live
-    here. The location comes from ``spark.checkpoint.dir``; jobs fail loudly
-    when it is not set, rather than falling back to a machine-local folder.
+    Streaming checkpoints, persisted models and lineage-cutting tables live here. The location comes from
+    ``spark.checkpoint.dir``. Where that is unset, a local session gets a new temporary folder; on a cluster the call
+    fails, since executors would not see each other's local folders.
     """
     base = _configured_checkpoint_dir(spark)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job state")
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(base)
-    path = base.rstrip("/")
-    for p in parts:
-        path = f"{path}/{p}"
-    if unique:
-        path = f"{path}-{uuid.uuid4().hex[:12]}"
-    return path
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create ``path`` when it is a plain local path (a no-op for URIs)."""
-    if "://" in path and not path.startswith("file://"):
-        return
-    os.makedirs(path.replace("file://", ""), exist_ok=True)
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="emberwise-state-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(base)
+    name = "/".join([base.rstrip("/"), *parts])
+    return f"{name}-{uuid.uuid4().hex[:12]}" if unique else name
