@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from . import textcode as tc
 
 _PLACE = np.uint64((1 << 28) - 1)
+NONE = np.iinfo(np.int64).max  # no such document
 
 
 @dataclass
@@ -92,13 +93,13 @@ def _lookup(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _find(doc: np.ndarray, keys: np.ndarray, marks: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
-    """The first document marked for each (document, key); -1 where there is none."""
+    """The first document marked for each (document, key), or NONE."""
     tag = lambda d, h: tc.mix(h + d.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     known = tag(marks[0], marks[1])
     order = np.argsort(known)
     known, wanted = known[order], tag(doc, keys)
     at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    return np.where(known[at] == wanted, marks[2][order][at], -1)
+    return np.where(known[at] == wanted, marks[2][order][at], NONE)
 
 
 def _run_windows(runs: Runs, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +120,7 @@ def extend_windows(docs: DataFrame, unsure: DataFrame, length: int, k: int) -> D
             words = tc.split_words(batch["text"], tc.space_separated(), False)
             runs = find_runs(words, length, k)
             doc = np.searchsorted(words.first, runs.start, side="right") - 1
-            at, run = _run_windows(runs, np.flatnonzero(_find(doc, runs.around, _lookup(batch)) >= 0))
+            at, run = _run_windows(runs, np.flatnonzero(_find(doc, runs.around, _lookup(batch)) != NONE))
             hashes = np.zeros(len(words.hash), np.uint64)
             place, h = words.windows(length)
             hashes[place] = h
@@ -137,7 +138,7 @@ def repeated_words(docs: DataFrame, seeds: DataFrame, surroundings: DataFrame, l
 
     `surroundings` has a row per seed and surroundings: seed, around, first (the smallest document with them) and mixed
     (whether the seed also stands in other surroundings). `report` gets a batch, its words and, per word, the smallest
-    document that repeats a window over it, or -1.
+    document that repeats a window over it, or NONE.
     """
     seen = seeds.join(surroundings, ["seed", "around"]).select("doc_id", F.col("around").alias("h"), "first", "mixed")
     copied = seen.where("doc_id > first").select("doc_id", "h", "first")
@@ -146,7 +147,7 @@ def repeated_words(docs: DataFrame, seeds: DataFrame, surroundings: DataFrame, l
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tc.chunks(batches):
             words = tc.split_words(batch["text"], tc.space_separated(), False)
-            first = np.full(len(words.hash), -1, np.int64)
+            first = np.full(len(words.hash), NONE)
             marks = _lookup(batch)
             if len(marks[0]):
                 runs = find_runs(words, length, k)
@@ -156,14 +157,11 @@ def repeated_words(docs: DataFrame, seeds: DataFrame, surroundings: DataFrame, l
                 hashes = np.zeros(len(words.hash), np.uint64)
                 place, h = words.windows(length)
                 hashes[place] = h
-                other = np.where(whole[run] >= 0, whole[run], _find(doc[run], hashes[at], marks))
-                at, other = at[other >= 0], other[other >= 0]
+                other = np.where(whole[run] != NONE, whole[run], _find(doc[run], hashes[at], marks))
                 # A word takes the least document of the `length` windows over it.
-                none = np.iinfo(np.int64).max
-                starts = np.full(len(first) + length - 1, none)
+                starts = np.full(len(first) + length - 1, NONE)
                 starts[at + length - 1] = other
-                least = sliding_least(starts, length)
-                first = np.where(least == none, -1, least)
+                first = sliding_least(starts, length)
             yield report(batch, words, first)
 
     return _with_marks(docs, copied.unionByName(extended)).mapInArrow(mark, schema)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from . import textcode as tc
 from .common import load, written
-from .repeats import repeated_words, seed_table
+from .repeats import NONE, repeated_words, seed_table
 
 LENGTH, ANCHOR = 50, 20
 
@@ -31,7 +31,7 @@ def deduplicated_texts(docs: DataFrame, length: int = LENGTH, anchor: int = ANCH
     """
 
     def report(batch: pa.RecordBatch, words: tc.Words, first: np.ndarray) -> pa.RecordBatch:
-        keep, doc, n = first < 0, words.doc, batch.num_rows
+        keep, doc, n = first == NONE, words.doc, batch.num_rows
         kept = np.flatnonzero(keep)
         marks = np.zeros(len(words.data) + 1, np.int8)
         marks[words.start[kept]] += 1

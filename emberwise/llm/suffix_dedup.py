@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from . import textcode as tc
 from .common import load, written
-from .repeats import repeated_words, seed_table
+from .repeats import NONE, repeated_words, seed_table
 
 LENGTH, PREFIX = 50, 20
 
@@ -55,11 +55,11 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, prefix: int = PREFI
     """
 
     def report(batch: pa.RecordBatch, words: tc.Words, first: np.ndarray) -> pa.RecordBatch:
-        doc, again = words.doc, first >= 0
+        doc, again = words.doc, first != NONE
         new = np.r_[True, np.diff(doc) != 0] if len(doc) else np.zeros(0, bool)
         begin = np.flatnonzero(again & (new | ~np.r_[False, again[:-1]])) if len(doc) else np.zeros(0, np.int64)
         end = np.flatnonzero(again & (np.r_[new[1:], True] | ~np.r_[again[1:], False])) + 1 if len(doc) else begin
-        least = np.minimum.reduceat(np.where(again, first, np.iinfo(np.int64).max), begin) if len(begin) else begin
+        least = np.minimum.reduceat(first, begin) if len(begin) else begin
         return pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()).take(pa.array(doc[begin])), pa.array(begin - words.first[doc[begin]]), pa.array(end - begin), pa.array(least.astype(np.int64))], ["doc_id", "start_word", "n_words", "first_doc_id"])
 
     suffixes = written(seed_table(docs, length, prefix), "suffixes")
