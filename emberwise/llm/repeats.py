@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from . import textcode as tc
+from .common import written
 
 _PLACE = np.uint64((1 << 28) - 1)
 NONE = np.iinfo(np.int64).max  # no such document
@@ -70,7 +71,7 @@ def seed_table(docs: DataFrame, length: int, k: int) -> DataFrame:
             words = tc.split_words(batch["text"], tc.space_separated(), False)
             runs = find_runs(words, length, k)
             doc = np.searchsorted(words.first, runs.start, side="right") - 1
-            once = np.unique(tc.mix(runs.around) + doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True)[1]
+            once = np.unique(_tag(doc, runs.around), return_index=True)[1]
             ids = batch["doc_id"].cast(pa.int64()).take(pa.array(doc[once]))
             yield pa.RecordBatch.from_arrays([pa.array(runs.seed[once].view(np.int64)), pa.array(runs.around[once].view(np.int64)), ids], ["seed", "around", "doc_id"])
 
@@ -92,12 +93,15 @@ def _lookup(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(size)), size), flat.field("h").to_numpy().view(np.uint64), flat.field("first").to_numpy()
 
 
+def _tag(doc: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return tc.mix(keys + doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
 def _find(doc: np.ndarray, keys: np.ndarray, marks: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
     """The first document marked for each (document, key), or NONE."""
-    tag = lambda d, h: tc.mix(h + d.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    known = tag(marks[0], marks[1])
+    known = _tag(marks[0], marks[1])
     order = np.argsort(known)
-    known, wanted = known[order], tag(doc, keys)
+    known, wanted = known[order], _tag(doc, keys)
     at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
     return np.where(known[at] == wanted, marks[2][order][at], NONE)
 
@@ -124,23 +128,29 @@ def extend_windows(docs: DataFrame, unsure: DataFrame, length: int, k: int) -> D
             hashes = np.zeros(len(words.hash), np.uint64)
             place, h = words.windows(length)
             hashes[place] = h
+            once = np.unique(_tag(doc[run], hashes[at]), return_index=True)[1]
+            at, run = at[once], run[once]
             ids = batch["doc_id"].take(pa.array(doc[run]))
             yield pa.RecordBatch.from_arrays([pa.array(runs.seed[run].view(np.int64)), pa.array(hashes[at].view(np.int64)), ids], ["seed", "h", "doc_id"])
 
-    found = _with_marks(docs, unsure.select("doc_id", "h", F.lit(0).cast("long").alias("first"))).mapInArrow(windows, "seed long, h long, doc_id long").distinct()
+    found = _with_marks(docs, unsure.select("doc_id", "h", F.lit(0).cast("long").alias("first"))).mapInArrow(windows, "seed long, h long, doc_id long")
     shared = found.groupBy("seed", "h").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("seed", "h", "first")
     return found.join(shared, ["seed", "h"]).where("doc_id > first").select("doc_id", "h", "first")
 
 
-def repeated_words(docs: DataFrame, seeds: DataFrame, surroundings: DataFrame, length: int, k: int,
-                   report: Callable[[pa.RecordBatch, tc.Words, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-    """Extend matching seeds and report on every document.
+def surroundings(seeds: DataFrame) -> DataFrame:
+    """Per seed and surroundings that matter: the first document with them, and whether the seed has others as well."""
+    around = seeds.groupBy("seed", "around").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    several = around.groupBy("seed").agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("last").alias("b")).where("n > 1 and a < b").select("seed", F.lit(True).alias("mixed"))
+    return around.join(several, "seed", "left").where("mixed or first < last").select("seed", "around", "first", F.coalesce("mixed", F.lit(False)).alias("mixed"))
+
+
+def repeated_words(docs: DataFrame, seeds: DataFrame, length: int, k: int, report: Callable[[pa.RecordBatch, tc.Words, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    """Extend the seeds that met (rows of seed_table) and report on every document.
 
-    `surroundings` has a row per seed and surroundings: seed, around, first (the smallest document with them) and mixed
-    (whether the seed also stands in other surroundings). `report` gets a batch, its words and, per word, the smallest
-    document that repeats a window over it, or NONE.
+    `report` gets a batch, its words and, per word, the smallest document that repeats a window over it, or NONE.
     """
-    seen = seeds.join(surroundings, ["seed", "around"]).select("doc_id", F.col("around").alias("h"), "first", "mixed")
+    seen = written(seeds.join(surroundings(seeds), ["seed", "around"]).select("doc_id", F.col("around").alias("h"), "first", "mixed"), "repeat-runs")
     copied = seen.where("doc_id > first").select("doc_id", "h", "first")
     extended = extend_windows(docs, seen.where("mixed and doc_id = first").select("doc_id", "h"), length, k)
 

@@ -15,11 +15,10 @@ from .repeats import NONE, repeated_words, seed_table
 LENGTH, ANCHOR = 50, 20
 
 
-def anchor_surroundings(anchors: DataFrame) -> DataFrame:
-    """Anchors that two documents share, or that stand in several surroundings; each with the first such document."""
-    around = anchors.groupBy("seed", "around").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    several = around.groupBy("seed").agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("last").alias("b")).where("n > 1 and a < b").select("seed", F.lit(True).alias("mixed"))
-    return around.join(several, "seed", "left").select("seed", "around", "first", F.coalesce("mixed", F.lit(False)).alias("mixed"), "last").where("mixed or first < last").drop("last")
+def joined_anchors(anchors: DataFrame) -> DataFrame:
+    """The anchors that documents share with other documents."""
+    shared = anchors.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("seed")
+    return anchors.join(shared, "seed")
 
 
 def deduplicated_texts(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, digest: bool = False) -> DataFrame:
@@ -47,8 +46,8 @@ def deduplicated_texts(docs: DataFrame, length: int = LENGTH, anchor: int = ANCH
         out = pa.array([hashlib.sha256(p).hexdigest() for p in parts]) if digest else pa.array(parts, pa.binary()).cast(pa.string())
         return pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(words.counts), pa.array(np.bincount(doc, ~keep, n).astype(np.int64)), out], ["doc_id", "n_words", "n_removed", "text"])
 
-    anchors = written(seed_table(docs, length, anchor), "anchors")
-    return repeated_words(docs, anchors, anchor_surroundings(anchors), length, anchor, report, "doc_id long, n_words long, n_removed long, text string")
+    anchors = written(joined_anchors(seed_table(docs, length, anchor)), "anchors")
+    return repeated_words(docs, anchors, length, anchor, report, "doc_id long, n_words long, n_removed long, text string")
 
 
 def corpus_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

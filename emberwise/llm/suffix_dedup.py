@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from . import textcode as tc
 from .common import load, written
@@ -19,32 +19,31 @@ from .repeats import NONE, repeated_words, seed_table
 LENGTH, PREFIX = 50, 20
 
 
-def compare_neighbours(suffixes: DataFrame) -> DataFrame:
-    """seed, around, first and mixed of suffixes that begin like a neighbour in sorted order or occur in two documents.
+def matching_neighbours(suffixes: DataFrame) -> DataFrame:
+    """The suffixes (rows of seed_table) that begin like a neighbour in sorted order.
 
-    Suffixes with equal surroundings are one entry. The order is by prefix, then by surroundings, so that a prefix that
-    very many documents share is spread over partitions. The first and last entry of a partition may have neighbours in
-    another one; they count as alike, and extending them finds out.
+    The order is by prefix, surroundings and document, so a prefix that very many documents share is spread over
+    partitions. The first and last suffix of a partition may have their match in another one and are kept; extending them
+    finds out.
     """
-    entries = suffixes.groupBy("seed", "around").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    columns = ["seed", "around", "doc_id"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, before = None, None  # the last entry so far waits for its right neighbour
+        held, matched = None, True  # the last suffix so far waits for its right neighbour
         for batch in batches:
             if not batch.num_rows:
                 continue
-            table = batch if held is None else pa.concat_batches([held, batch])
-            seed = table["seed"].to_numpy()
+            rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
+            seed = rows["seed"].to_numpy()
             same = seed[1:] == seed[:-1]
-            alike = np.r_[same, False] | np.r_[before if held is not None else True, same]
-            out = pa.RecordBatch.from_arrays([*(table[c] for c in ("seed", "around", "first", "last")), pa.array(alike)], ["seed", "around", "first", "last", "mixed"])
-            yield out.slice(0, table.num_rows - 1)
-            held, before = table.slice(table.num_rows - 1), bool(same[-1]) if len(same) else (before if held is not None else True)
+            keep = np.r_[matched, same] | np.r_[same, False]
+            held, matched = rows.slice(len(seed) - 1), bool(keep[-1])
+            yield rows.slice(0, len(seed) - 1).filter(pa.array(keep[:-1]))
         if held is not None:
-            yield pa.RecordBatch.from_arrays([*(held[c] for c in ("seed", "around", "first", "last")), pa.array([True])], ["seed", "around", "first", "last", "mixed"])
+            yield held
 
-    ordered = entries.repartitionByRange("seed", "around").sortWithinPartitions("seed", "around")
-    return ordered.mapInArrow(compare, "seed long, around long, first long, last long, mixed boolean").where("mixed or first < last").drop("last")
+    ordered = suffixes.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    return ordered.mapInArrow(compare, "seed long, around long, doc_id long")
 
 
 def repeated_passages(docs: DataFrame, length: int = LENGTH, prefix: int = PREFIX) -> DataFrame:
@@ -62,8 +61,8 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, prefix: int = PREFI
         least = np.minimum.reduceat(first, begin) if len(begin) else begin
         return pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()).take(pa.array(doc[begin])), pa.array(begin - words.first[doc[begin]]), pa.array(end - begin), pa.array(least.astype(np.int64))], ["doc_id", "start_word", "n_words", "first_doc_id"])
 
-    suffixes = written(seed_table(docs, length, prefix), "suffixes")
-    return repeated_words(docs, suffixes, compare_neighbours(suffixes), length, prefix, report, "doc_id long, start_word long, n_words long, first_doc_id long")
+    suffixes = written(matching_neighbours(seed_table(docs, length, prefix)), "suffixes")
+    return repeated_words(docs, suffixes, length, prefix, report, "doc_id long, start_word long, n_words long, first_doc_id long")
 
 
 def corpus_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
