@@ -74,6 +74,25 @@ class CountFilter:
         return np.where(found > 1, 1.5 * 2.0 ** (found - 1) - 0.5, found)
 
 
+class WordCounts:
+    """Exact counts of sorted word hashes, found through a table over their leading bits."""
+
+    def __init__(self, word: np.ndarray, c: np.ndarray):
+        self.word, self.c = np.r_[word, np.uint64(2**64 - 1)], np.r_[c, 0]
+        bits = min(22, max(1, len(word).bit_length() + 1))
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(word, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each word; 0 for words that are not in the table."""
+        at = self.first[keys >> self.shift].astype(np.int64)
+        left = np.flatnonzero(self.word[at] < keys)
+        while len(left):
+            at[left] += 1
+            left = left[self.word[at[left]] < keys[left]]
+        return np.where(self.word[at] == keys, self.c[at], 0)
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """How often each word (by hash) and the end token occur: word long, c long. Counts are summed per batch first."""
 
@@ -156,21 +175,19 @@ def score_texts(docs: DataFrame, training: Column, most_words: int = 1 << 20, ma
     total = words.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     n, scale = total.tokens, total.tokens + 0.5 * (total.words + 1)
     word, c, least = frequent_words(words, most_words)
-    model = spark.sparkContext.broadcast((word, c, build_filter(docs.where("training"), n, max_filter_bytes=max_filter_bytes)))
+    model = spark.sparkContext.broadcast((WordCounts(word, c), build_filter(docs.where("training"), n, max_filter_bytes=max_filter_bytes)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word, c, counts = model.value
+        words, counts = model.value
+        ends = words.counts(np.array([END], np.uint64))
         for batch in tc.chunks(batches):
             tokens, doc = token_stream(tc.split_words(batch["text"], tc.space_separated(), True))
             cut, size = np.searchsorted(doc, np.arange(batch.num_rows + 1)), batch.num_rows
-            place = np.minimum(np.searchsorted(word, tokens), max(len(word) - 1, 0))
-            frequent = word[place] == tokens if len(word) else np.zeros(len(tokens), bool)
-            base = np.zeros(len(tokens))
-            base[frequent] = np.log10((c[place[frequent]] + 0.5) / scale)
-            alone, pair = counts.counts(tokens), counts.counts(pair_keys(tokens))
-            if len(word):
-                alone = np.where(frequent, c[place], alone)
-            before = np.r_[c[np.searchsorted(word, np.uint64(END))] if np.isin(np.uint64(END), word) else alone[-1], alone[:-1]]
+            alone = words.counts(tokens).astype(float)
+            frequent = alone > 0
+            base = np.where(frequent, np.log10((alone + 0.5) / scale), 0.0)
+            alone[~frequent] = counts.counts(tokens[~frequent])
+            pair, before = counts.counts(pair_keys(tokens)), np.r_[ends, alone[:-1]]
             pair = np.minimum(pair, np.minimum(alone, before))
             sums = lambda x: np.bincount(doc, x, size)
             kept = [sums(np.log10((pair + m * (alone + 0.5) / scale) / (before + m))) for m in PRIORS]
