@@ -14,7 +14,11 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
-    """The same rows from a table in the shared folder, so that a lost executor costs no recomputation of the past."""
+    """The same rows from a table in the shared folder, so that a lost executor costs no recomputation of the past.
+
+    Also used on sums that are joined back to their rows: Spark splits a join's hot keys only where both sides come
+    straight from a shuffle, which an aggregate on one side prevents.
+    """
     path = shared_dir(df.sparkSession, "llm", name, unique=True)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

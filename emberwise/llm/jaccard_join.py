@@ -65,7 +65,7 @@ def rare_index(sets: DataFrame, percent: int) -> DataFrame:
     of their first most_apart + 1 shingles; place is its position.
     """
     rows = sets.select("doc_id", "n", F.explode("shingles").alias("h"))
-    shared = rows.groupBy("h").agg(F.count("*").alias("c")).where("c > 1")
+    shared = written(rows.groupBy("h").agg(F.count("*").alias("c")).where("c > 1"), "shared-shingles")
     ranked = rows.join(shared, "h").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("c", "h"))).alias("shared"))
     own = F.col("n") - F.size("shared")
     ranked = ranked.withColumn("own", own).withColumn("left", most_apart(F.col("n"), percent) + 1 - own).where("left > 0")
@@ -91,7 +91,7 @@ def link_groups(sets: DataFrame, percent: int) -> DataFrame:
     """The smallest document that each linked set reaches: node, component."""
     index = written(rare_index(sets, percent), "shingle-index")
     entry = F.struct((F.col("own") / F.col("n")).alias("apart"), "doc_id", "n", "own", "place")
-    heads = index.groupBy("h").agg(F.min(entry).alias("head"), F.count("*").alias("c")).where("c > 1").select("h", "head.*")
+    heads = written(index.groupBy("h").agg(F.min(entry).alias("head"), F.count("*").alias("c")).where("c > 1").select("h", "head.*"), "shingle-heads")
     tried = index.alias("x").join(heads.alias("y"), "h").where((F.col("x.doc_id") != F.col("y.doc_id")) & _may_link("x", "y", percent))
     links = written(verify(tried.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct(), sets, percent), "shingle-links")
     groups = connected_components(links)
@@ -100,7 +100,7 @@ def link_groups(sets: DataFrame, percent: int) -> DataFrame:
     group = F.coalesce("component", "doc_id").alias("group")
     grouped = index.join(groups, index["doc_id"] == groups["node"], "left").select("h", "doc_id", "n", "own", "place", group)
     main = heads.join(groups, heads["doc_id"] == groups["node"], "left").select("h", F.coalesce("component", "doc_id").alias("main"))
-    grouped = written(grouped.join(main, "h"), "shingle-groups")
+    grouped = written(written(grouped, "grouped-index").join(written(main, "head-groups"), "h"), "shingle-groups")
     outside = grouped.where("group != main")
     other = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("y.main")) | (F.col("x.doc_id") > F.col("y.doc_id")))
     rest = outside.alias("x").join(grouped.alias("y"), "h").where(other & _may_link("x", "y", percent))
@@ -128,7 +128,7 @@ def near_copy_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     slim = sketches.select("doc_id", "n", "set_key")
     equal = slim.where("n > 0 and doc_id is not null").groupBy("set_key", "n").agg(F.min("doc_id").alias("first"), F.count("*").alias("c"))
     equal = equal.join(groups, equal["first"] == groups["node"], "left").where("c > 1 or component is not null").select("set_key", "n", F.coalesce("component", "first").alias("component"))
-    return slim.join(equal, ["set_key", "n"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+    return slim.join(written(equal, "equal-sets"), ["set_key", "n"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:

@@ -142,7 +142,8 @@ def surroundings(seeds: DataFrame) -> DataFrame:
     """Per seed and surroundings that matter: the first document with them, and whether the seed has others as well."""
     around = seeds.groupBy("seed", "around").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     several = around.groupBy("seed").agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("last").alias("b")).where("n > 1 and a < b").select("seed", F.lit(True).alias("mixed"))
-    return around.join(several, "seed", "left").where("mixed or first < last").select("seed", "around", "first", F.coalesce("mixed", F.lit(False)).alias("mixed"))
+    found = written(around, "seed-runs").join(written(several, "mixed-seeds"), "seed", "left").where("mixed or first < last")
+    return written(found.select("seed", "around", "first", F.coalesce("mixed", F.lit(False)).alias("mixed")), "shared-runs")
 
 
 def repeated_words(docs: DataFrame, seeds: DataFrame, length: int, k: int, report: Callable[[pa.RecordBatch, tc.Words, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:

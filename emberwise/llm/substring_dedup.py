@@ -18,7 +18,7 @@ LENGTH, ANCHOR = 50, 20
 def joined_anchors(anchors: DataFrame) -> DataFrame:
     """The anchors that documents share with other documents."""
     shared = anchors.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("seed")
-    return anchors.join(shared, "seed")
+    return anchors.join(written(shared, "shared-anchors"), "seed")
 
 
 def deduplicated_texts(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, digest: bool = False) -> DataFrame:
