@@ -149,7 +149,7 @@ def build_filter(docs: DataFrame, tokens: int, bits_per_token: int = 8, max_filt
 
 def frequent_words(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
     """At most `most` of the most frequent words with their exact counts, and the count from which they are all there."""
-    level, held = 63, 0
+    level, held = 62, 0
     for row in words.groupBy(F.floor(F.log2("c")).cast("int").alias("level")).count().orderBy(F.desc("level")).collect():
         if held + row["count"] > most:
             break

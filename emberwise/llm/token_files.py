@@ -72,7 +72,7 @@ class PieceEncoder:
     words and the ids of the pieces put together again.
     """
 
-    def __init__(self, tokenizer_file: str, keep: int = 400_000):
+    def __init__(self, tokenizer_file: str, keep: int = 150_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
