@@ -50,7 +50,8 @@ def scan_risk_cases(requests: DataFrame) -> DataFrame:
         "request_id", F.lit(0).alias("case_index"),
         F.when(F.col("shape") == "values", F.col("_vals")).otherwise(F.col("_f")).alias("case"))
     lists = parsed.where((F.col("status") == "ok") & (F.col("shape") == "lists"))
-    per_pos = lists.select("request_id", "_f", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("case_index")).select(
+    positions = F.when(F.col("_n") > 0, F.sequence(F.lit(0), F.col("_n") - 1))  # empty lists hold no case
+    per_pos = lists.select("request_id", "_f", F.explode(positions).alias("case_index")).select(
         "request_id", "case_index",
         F.transform_values("_f", lambda k, x: F.element_at(F.try_variant_get(x, "$", "array<variant>"), F.col("case_index") + 1)).alias("case"))
     accepted = single.unionByName(per_pos).select(
