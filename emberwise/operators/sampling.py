@@ -48,7 +48,7 @@ def rank_by_digest(df: DataFrame, digest: Column, tiebreak: list[str], strata: l
     order = [F.col("_digest")] + [q(c).asc_nulls_first() for c in tiebreak]
     w_local = Window.partitionBy(*strata, "_bucket").orderBy(*order)
     ranked = d.withColumn("_local", F.row_number().over(w_local) - 1)
-    joined = ranked.join(F.broadcast(offsets), [*strata, "_bucket"] if strata else ["_bucket"], "left")
+    joined = ranked.join(offsets, [*strata, "_bucket"] if strata else ["_bucket"], "left")
     return joined.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("long")).drop(
         "_digest", "_bucket", "_local", "_offset")
 
