@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -69,43 +68,94 @@ class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece between spaces once.
 
     Such a tokenizer never joins a word to the space after it, so a text may be cut before any single space between two
-    words and the ids of the pieces put together again.
+    words and the ids of the pieces put together again. New pieces go through the tokenizer as one long text; the number
+    of bytes that each id stands for tells which ids belong to which piece. Up to about `keep` pieces are remembered.
     """
 
-    def __init__(self, tokenizer_file: str, keep: int = 150_000):
+    _TEXT_BYTES = 2048
+    _FILLER = np.frombuffer(b" a", np.uint8)
+
+    def __init__(self, tokenizer_file: str, keep: int = 600_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.keep, self.known = Tokenizer.from_file(tokenizer_file), keep, {}
+        self.tokenizer, self.keep = Tokenizer.from_file(tokenizer_file), keep
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        added = {i: len(t.content.encode()) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.n_bytes = np.zeros(max([*vocabulary.values(), *added]) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]  # such vocabularies write a byte as a character
+        self.n_bytes[list(added)] = list(added.values())
+        # Remembered pieces by ascending hash: where their ids begin in `ids`, and how many there are.
+        self.piece, self.first, self.size, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _tokenize(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, alone: np.ndarray, wide: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of some pieces of `data`, and the number of ids per piece.
+
+        Pieces marked `alone` begin or end a text and cannot stand beside others. Those marked `wide` begin with a character
+        beyond ASCII, perhaps a space of another kind, so a plain word goes before each.
+        """
+        joined, single = np.flatnonzero(~alone), np.flatnonzero(alone)
+        size = end - start
+        before = np.flatnonzero(wide[joined])
+        at = np.cumsum(size[joined]) - size[joined]
+        text = np.insert(_gather(data, start[joined], size[joined]), np.repeat(at[before], len(self._FILLER)), np.tile(self._FILLER, len(before)))
+        lengths = np.r_[np.insert(size[joined], before, len(self._FILLER)), size[single]]
+        real = np.insert(np.ones(len(start), bool), before, False)
+        stops = np.cumsum(lengths)
+        within = stops[:len(joined) + len(before)]
+        cuts = [0, *within[np.flatnonzero(np.diff(within // self._TEXT_BYTES))].tolist(), len(text)]  # short texts fit the processor's caches
+        texts = [*(text[a:b].tobytes().decode() for a, b in zip(cuts, cuts[1:])), *(data[a:b].tobytes().decode() for a, b in zip(start[single].tolist(), end[single].tolist()))]
+        ids = np.concatenate([np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        ends = np.cumsum(self.n_bytes[ids])
+        upto = np.searchsorted(ends, stops, side="right")
+        if len(ids) and not np.array_equal(ends[upto - 1], stops):
+            raise ValueError("the tokenizer is not a byte-level one: its ids do not cover the bytes of the text")
+        n = np.diff(np.r_[0, upto])
+        ids, n = ids[np.repeat(real, n)], n[real]
+        back = np.argsort(np.r_[joined, single])
+        return _gather(ids, (np.cumsum(n) - n)[back], n[back]), n[back]
+
+    def _remember(self, piece: np.ndarray, ids: np.ndarray, size: np.ndarray) -> None:
+        at = np.searchsorted(self.piece, piece)
+        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(size) - size)
+        self.piece, self.size, self.ids = np.insert(self.piece, at, piece), np.insert(self.size, at, size), np.concatenate([self.ids, ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids per text."""
         data, offsets = tc.text_bytes(texts)
         if not len(data):
-            return np.zeros(0, np.int64), np.zeros(len(texts), np.int64)
+            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
         blank, wide = (data == 32) | ((data >= 9) & (data <= 13)) | ((data >= 28) & (data <= 31)), data >= 128
         cut = np.zeros(len(data), bool)
         cut[1:-1] = (data[1:-1] == 32) & ~blank[:-2] & ~blank[2:] & ~(wide[:-2] & wide[2:])
-        cut[offsets[:-1][offsets[:-1] < len(data)]] = True
+        begins = np.zeros(len(data) + 1, bool)
+        begins[offsets] = True
+        cut |= begins[:-1]
         start = np.flatnonzero(cut)
         end = np.r_[start[1:], len(data)]
         up, down = tc.powers(tc._BASE, len(data) + 1)
         total = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)])]
-        piece, at, which = np.unique(tc.mix((total[end] - total[start]) * down[start]), return_index=True, return_inverse=True)
-        if len(self.known) > self.keep:
-            self.known.clear()
-        names, raw = piece.tolist(), data.tobytes()
-        new = [i for i, h in enumerate(names) if h not in self.known]
-        found = self.tokenizer.encode_batch([raw[start[at[i]]:end[at[i]]].decode() for i in new], add_special_tokens=False)
-        self.known.update((names[i], x.ids) for i, x in zip(new, found))
-        ids = [self.known[h] for h in names]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat, first = np.fromiter(chain.from_iterable(ids), np.int64, int(size.sum())), np.cumsum(size) - size
+        # The lowest bit tells pieces at the edge of a text from the others.
+        alone = begins[start] | begins[end]
+        piece, at, which = np.unique(tc.mix((total[end] - total[start]) * down[start]) & ~np.uint64(1) | alone, return_index=True, return_inverse=True)
+        new = np.flatnonzero(~np.isin(piece, self.piece, assume_unique=True))
+        if len(new):
+            a = start[at[new]]
+            self._remember(piece[new], *self._tokenize(data, a, end[at[new]], alone[at[new]], wide[np.minimum(a + 1, len(data) - 1)]))
+        found = np.searchsorted(self.piece, piece)
+        first, size = self.first[found], self.size[found]
         n = size[which]
-        out = flat[np.repeat(first[which] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+        out = _gather(self.ids, first[which], n)
+        if len(self.piece) > self.keep:  # the frequent pieces are among those just seen
+            self.piece, self.first, self.size, self.ids = piece, np.cumsum(size) - size, size, _gather(self.ids, first, size)
         return out, np.diff(np.r_[0, np.cumsum(n)][np.searchsorted(start, offsets)])
 
 
+def _gather(values: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The runs of `size` values from each `first`, one after the other."""
+    return values[np.repeat(first - (np.cumsum(size) - size), size) + np.arange(size.sum())]
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
     """Write the ids of all texts to `path`, in ascending order of doc_id, each document closed by `end_id`.
 

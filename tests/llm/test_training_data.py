@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,3 +192,19 @@ def test_url_filter(spark):
     got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).collect()}
     assert got == {1: ("bad.com/", "block"), 2: (None, "block"), 3: (None, "block"), 4: ("good.bad.com/ok", "allow"), 5: (None, "allow"), 6: (None, "allow"),
                    7: (None, "allow"), 8: (None, "block"), 9: ("bad.com/", "block"), 10: (None, "allow")}
+
+
+def test_pieces_encode_like_whole_texts():
+    """Texts made up for the test: blanks of several kinds, joined scripts and special tokens at random places."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    draw = random.Random(5)
+    parts = ["a", "b", "'s", " ", " ", " ", "\n", " ", "　", "ж", "سلام", "1", "!", "\t", "é", "中", "<|endoftext|>", "\x1c", "\x85"]
+    encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), keep=500)
+    for _ in range(6):
+        texts = [None, "", " ", *("".join(draw.choices(parts, k=draw.randrange(1, 30))) for _ in range(500))]
+        ids, n = encoder.encode(pa.array(texts, pa.string()))
+        expected = [x.ids for x in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+        assert n.tolist() == [len(x) for x in expected]
+        assert ids.tolist() == [i for x in expected for i in x]
