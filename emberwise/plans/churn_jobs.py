@@ -57,13 +57,13 @@ def winsorize(spark: SparkSession, tables_dir: str, q_low: float = 0.005, q_high
 
 
 def approx_winsorize_bounds(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Quantile bounds from a sketch: rank error at most n / accuracy."""
+    """Quantile bounds from a sketch: rank error at most n / accuracy. Null for a column without values."""
     df = _snapshots(spark, tables_dir).select(*[non_negative(F.col(c)).alias(c) for c in CH.WINSORISED])
     lf = C.long_form(df, CH.WINSORISED, cast="double")
     qs = [CH.WINSOR_LOW, CH.WINSOR_HIGH]
     agg = lf.groupBy("column_name").agg(F.percentile_approx("value", qs, accuracy).alias("b"))
-    return agg.select("column_name", F.posexplode("b").alias("i", "bound")).select(
-        "column_name", F.element_at(F.array(*[F.lit(x) for x in qs]), F.col("i") + 1).alias("q"), "bound")
+    each = F.explode(F.array(*[F.struct(F.lit(x).alias("q"), F.lit(i).alias("i")) for i, x in enumerate(qs)]))
+    return agg.select("column_name", "b", each.alias("e")).select("column_name", "e.q", F.col("b")[F.col("e.i")].alias("bound"))
 
 
 def churn_training_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,11 +148,11 @@ def impute_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill value per cleaned column: median of winsorised numbers, modal time, or Missing."""
     raw = read_table(spark, tables_dir, POLICY_TABLE)
     schema = fit_policy_schema(raw)
-    typed = schema.transform(raw, keep=IDS)
-    num, ts, txt = schema.feature_columns("double"), schema.feature_columns("timestamp"), schema.feature_columns("string")
-    _, meds = winsor_and_medians(typed, num)
-    modes = C.timestamp_modes(typed, ts)
-    rows = []
+    typed = schema.transform(raw, keep=["policy_id", "customer_id", "received_at"])
+    numbers, times = ([c for c in names if c not in schema.dropped] for names in (["policy_id", "customer_id"], ["received_at"]))  # typed in the raw table
+    _, meds = winsor_and_medians(typed, numbers + schema.feature_columns("double"))
+    modes = C.timestamp_modes(typed, times + schema.feature_columns("timestamp"))
+    rows = [(c, "numeric", meds[c], None, None) for c in numbers] + [(c, "timestamp", None, modes.get(c), None) for c in times]
     for c in schema.feature_columns():
         kind = schema.types[c]
         if kind == "double":
