@@ -10,6 +10,7 @@ score is the mean of the three calibrated fold scores.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -18,18 +19,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..session import shared_dir
 from . import churn as CH
 from .sampling import rank_by_digest, seeded_digest
 
-# Preset a: depth 6, rate 0.08, up to 800 trees. Preset b: about 63 leaves
-# (depth 6), rate 0.05, up to 1200 trees, 0.9 row and feature sampling.
+# Preset a: depth 6, rate 0.08, 800 trees. Preset b: about 63 leaves
+# (depth 6), rate 0.05, 1200 trees, 0.9 row and feature sampling.
 CHURN_PRESETS = {
     "a": dict(maxDepth=6, stepSize=0.08, maxIter=800),
     "b": dict(maxDepth=6, stepSize=0.05, maxIter=1200, subsamplingRate=0.9, featureSubsetStrategy="0.9"),
 }
 N_FOLDS = 3
-EARLY_STOP_SHARE = 10  # percent of a fit's rows held back to stop adding trees
-EARLY_STOP_TOL = 1e-4
 SEED = 42
 
 
@@ -37,18 +37,15 @@ def assemble(df: DataFrame, features: list[str] = CH.FEATURES) -> DataFrame:
     return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(df)
 
 
-def gbt(preset: str, max_iter: int | None = None) -> GBTClassifier:
-    params = dict(CHURN_PRESETS[preset])
-    if max_iter is not None:
-        params["maxIter"] = max_iter
-    return GBTClassifier(featuresCol="features", labelCol="label", seed=SEED, maxBins=64,
-                         validationIndicatorCol="_stop_val", validationTol=EARLY_STOP_TOL, **params)
+def gbt(preset: str, trees: int | None = None) -> GBTClassifier:
+    params = CHURN_PRESETS[preset] | ({"maxIter": trees} if trees else {})
+    return GBTClassifier(featuresCol="features", labelCol="label", seed=SEED, maxBins=64, **params)
 
 
-def fit_booster(rows: DataFrame, preset: str, max_iter: int | None = None) -> GBTClassificationModel:
-    """Fit one booster; a seeded slice of the rows only decides when to stop adding trees."""
-    stop = (F.abs(F.xxhash64(F.lit(SEED), F.col("record_id"))) % 100) < EARLY_STOP_SHARE
-    return gbt(preset, max_iter).fit(rows.withColumn("_stop_val", stop))
+def fit_booster(rows: DataFrame, preset: str, trees: int | None = None) -> GBTClassificationModel:
+    """Fit one booster on all rows, with the preset's number of trees unless `trees` says otherwise."""
+    shared_dir(rows.sparkSession)  # with a checkpoint folder set, MLlib cuts the lineage every ten trees
+    return gbt(preset, trees).fit(rows)
 
 
 def churn_probability(model: GBTClassificationModel, df: DataFrame, out: str) -> DataFrame:
@@ -60,6 +57,8 @@ def churn_probability(model: GBTClassificationModel, df: DataFrame, out: str) ->
 
 @dataclass
 class CalibratedChurnModel:
+    """Boosters and isotonic maps, one of each per fold."""
+
     preset: str
     boosters: list = field(default_factory=list)
     calibrators: list = field(default_factory=list)
@@ -78,15 +77,24 @@ class CalibratedChurnModel:
         out = df.withColumn("fold_scores", arr).withColumn("p_churn", F.aggregate(arr, F.lit(0.0), lambda a, x: a + x) / len(names))
         return out.drop(*names, *[f"_raw{i}" for i in range(len(names))], "features")
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write every part under `path`, the description last."""
         for i, (b, iso) in enumerate(zip(self.boosters, self.calibrators)):
             b.write().overwrite().save(f"{path}/booster_{i}")
             iso.write().overwrite().save(f"{path}/isotonic_{i}")
+        about = dict(preset=self.preset, parameters=CHURN_PRESETS[self.preset], trees=[b.getNumTrees for b in self.boosters],
+                     features=CH.FEATURES, spark_version=spark.version)
+        spark.createDataFrame([(json.dumps(about),)], "about string").coalesce(1).write.mode("overwrite").text(f"{path}/about")
 
     @staticmethod
-    def load(path: str, preset: str, folds: int = N_FOLDS) -> "CalibratedChurnModel":
-        return CalibratedChurnModel(preset, [GBTClassificationModel.load(f"{path}/booster_{i}") for i in range(folds)],
-                                    [IsotonicRegressionModel.load(f"{path}/isotonic_{i}") for i in range(folds)])
+    def load(spark: SparkSession, path: str) -> "CalibratedChurnModel":
+        """Read a saved model; a missing part or another feature order is an error."""
+        about = json.loads(spark.read.text(f"{path}/about").first()[0])
+        if about["features"] != CH.FEATURES:
+            raise ValueError(f"the model at {path} was fitted on other features: {about['features']}")
+        folds = range(len(about["trees"]))
+        return CalibratedChurnModel(about["preset"], [GBTClassificationModel.load(f"{path}/booster_{i}") for i in folds],
+                                    [IsotonicRegressionModel.load(f"{path}/isotonic_{i}") for i in folds])
 
 
 def assign_folds(train: DataFrame, folds: int = N_FOLDS) -> DataFrame:
@@ -95,20 +103,26 @@ def assign_folds(train: DataFrame, folds: int = N_FOLDS) -> DataFrame:
     return ranked.withColumn("fold", (F.col("_fr") % folds).cast("int")).drop("_fr")
 
 
-def fit_calibrated(train: DataFrame, preset: str, folds: int = N_FOLDS) -> CalibratedChurnModel:
-    """Three fold boosters, each with an isotonic map fitted on its held-out fold."""
-    data = assemble(assign_folds(train, folds)).persist()
-    boosters, calibrators = [], []
+def fit_isotonic(scored: DataFrame, score: str) -> IsotonicRegressionModel:
+    """Isotonic map from a score to the label; equal scores are pooled first, so MLlib gathers distinct scores only."""
+    pooled = scored.groupBy(score).agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"))
+    return IsotonicRegression(featuresCol=score, labelCol="label", weightCol="weight", isotonic=True).fit(pooled)
+
+
+def fit_calibrated(train: DataFrame, preset: str, folds: int = N_FOLDS, trees: int | None = None) -> CalibratedChurnModel:
+    """Fold boosters, fitted side by side, each with an isotonic map fitted on its held-out fold."""
+    data = assemble(assign_folds(train, folds)).select("features", "label", "fold").persist()
+
+    def fit(k: int) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
+        booster = fit_booster(data.where(F.col("fold") != k), preset, trees)
+        return booster, fit_isotonic(churn_probability(booster, data.where(F.col("fold") == k), "_score"), "_score")
+
     try:
-        for k in range(folds):
-            b = fit_booster(data.where(F.col("fold") != k), preset)
-            held = churn_probability(b, data.where(F.col("fold") == k), "_score")
-            iso = IsotonicRegression(featuresCol="_score", labelCol="label", isotonic=True).fit(held)
-            boosters.append(b)
-            calibrators.append(iso)
+        with ThreadPoolExecutor(folds) as pool:
+            boosters, calibrators = zip(*pool.map(fit, range(folds)))
     finally:
         data.unpersist()
-    return CalibratedChurnModel(preset, boosters, calibrators)
+    return CalibratedChurnModel(preset, list(boosters), list(calibrators))
 
 
 def importance_table(spark: SparkSession, model: GBTClassificationModel, features: list[str] = CH.FEATURES) -> DataFrame:

@@ -8,6 +8,7 @@ from ..operators import churn as CH
 from ..operators import churn_model as CM
 from ..operators import metrics as M
 from ..operators.sampling import seeded_digest, stratified_split
+from ..session import shared_dir
 from ..sources.tables import POLICYHOLDER_TABLE, read_table
 
 
@@ -22,14 +23,26 @@ def churn_train_test(spark: SparkSession, tables_dir: str):
     return state, split.persist()
 
 
-def train_churn_calibrated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out AUC, average precision and Brier score of the two calibrated presets."""
-    _, data = churn_train_test(spark, tables_dir)
+def save_churn_model(spark: SparkSession, path: str, state: CH.ChurnFeatureModel, model: CM.CalibratedChurnModel) -> None:
+    """Write the feature state (feature bounds, medians) and the calibrated model under `path`."""
+    state.save(spark, f"{path}/features")
+    model.save(spark, f"{path}/calibrated")
+
+
+def train_churn_calibrated(spark: SparkSession, tables_dir: str, models_dir: str | None = None, trees: int | None = None) -> DataFrame:
+    """Held-out AUC, average precision and Brier score of the two calibrated presets.
+
+    Each preset's model is saved in a folder of its name under `models_dir`, by default a new shared folder. Boosting is
+    sequential: the presets' 6,000 trees take several Spark jobs each, however small the table. `trees` sets another number.
+    """
+    models_dir = models_dir or shared_dir(spark, "models", "churn", unique=True)
+    state, data = churn_train_test(spark, tables_dir)
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     n_train, n_test = train.count(), test.count()
     out = None
     for preset in CM.CHURN_PRESETS:
-        model = CM.fit_calibrated(train, preset)
+        model = CM.fit_calibrated(train, preset, trees=trees)
+        save_churn_model(spark, f"{models_dir}/{preset}", state, model)
         scored = model.fold_scores(test).select(F.lit(preset).alias("preset"), "p_churn", F.col(CH.LABEL)).persist()
         g = ["preset"]
         row = (M.binary_auc(scored, g, "p_churn", CH.LABEL).drop("n")
@@ -43,35 +56,33 @@ def train_churn_calibrated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def calibrate_isotonic_cv(spark: SparkSession, tables_dir: str, preset: str = "a") -> DataFrame:
+def calibrate_isotonic_cv(spark: SparkSession, tables_dir: str, preset: str = "a", trees: int | None = None) -> DataFrame:
     """Per test row: the three fold-calibrated scores and their mean."""
     _, data = churn_train_test(spark, tables_dir)
-    model = CM.fit_calibrated(data.where(F.col("split") == "train"), preset)
+    model = CM.fit_calibrated(data.where(F.col("split") == "train"), preset, trees=trees)
     return model.fold_scores(data.where(F.col("split") == "test")).select("record_id", "fold_scores", "p_churn")
 
 
-def churn_feature_importance(spark: SparkSession, tables_dir: str, preset: str = "a") -> DataFrame:
+def churn_feature_importance(spark: SparkSession, tables_dir: str, preset: str = "a", trees: int | None = None) -> DataFrame:
     """The eight churn features ranked by the uncalibrated booster's split-gain importance."""
     _, data = churn_train_test(spark, tables_dir)
-    booster = CM.fit_booster(CM.assemble(data.where(F.col("split") == "train")), preset)
+    booster = CM.fit_booster(CM.assemble(data.where(F.col("split") == "train")), preset, trees)
     return CM.importance_table(spark, booster)
 
 
-def fit_and_save_churn_model(spark: SparkSession, tables_dir: str, path: str | None = None, preset: str = "a") -> str:
+def fit_and_save_churn_model(spark: SparkSession, tables_dir: str, path: str | None = None, preset: str = "a", trees: int | None = None) -> str:
     """Fit the feature state and the calibrated model on the train split and save both under ``path``."""
-    from ..session import shared_dir
     state, data = churn_train_test(spark, tables_dir)
-    model = CM.fit_calibrated(data.where(F.col("split") == "train"), preset)
+    model = CM.fit_calibrated(data.where(F.col("split") == "train"), preset, trees=trees)
     path = path or shared_dir(spark, "models", "churn", unique=True)
-    state.save(spark, f"{path}/features")
-    model.save(f"{path}/calibrated")
+    save_churn_model(spark, path, state, model)
     data.unpersist()
     return path
 
 
-def load_churn_model(spark: SparkSession, path: str, preset: str = "a"):
+def load_churn_model(spark: SparkSession, path: str) -> tuple[CH.ChurnFeatureModel, CM.CalibratedChurnModel]:
     """(feature state, calibrated model); a missing part raises."""
-    return CH.ChurnFeatureModel.load(spark, f"{path}/features"), CM.CalibratedChurnModel.load(f"{path}/calibrated", preset)
+    return CH.ChurnFeatureModel.load(spark, f"{path}/features"), CM.CalibratedChurnModel.load(spark, f"{path}/calibrated")
 
 
 CASE_FIELDS = [CH.CUSTOMER_KEY] + CH.MEASURES + CH.DATE_COLUMNS
@@ -114,15 +125,16 @@ def score_churn_cases(spark: SparkSession, tables_dir: str, model_path: str | No
     return score_churn_case_rows(state, model, cases)
 
 
-def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the fitted churn state and calibrated model, reload them and compare test-split scores."""
-    from ..session import shared_dir
+def model_roundtrip(spark: SparkSession, tables_dir: str, trees: int = 20) -> DataFrame:
+    """Save the fitted churn state and calibrated model, reload them and compare test-split scores.
+
+    This checks saving and loading, not the model, so it fits `trees` trees and not a preset's full number.
+    """
     state, data = churn_train_test(spark, tables_dir)
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
-    model = CM.fit_calibrated(train, "a")
+    model = CM.fit_calibrated(train, "a", trees=trees)
     path = shared_dir(spark, "models", "churn_roundtrip", unique=True)
-    state.save(spark, f"{path}/features")
-    model.save(f"{path}/calibrated")
+    save_churn_model(spark, path, state, model)
     state2, model2 = load_churn_model(spark, path)
     before = model.fold_scores(test).select("record_id", F.col("p_churn").alias("p_before"))
     after = model2.fold_scores(test).select("record_id", F.col("p_churn").alias("p_after"))
