@@ -64,9 +64,11 @@ def ingest_reports(lines: DataFrame, strict: bool = False) -> tuple[DataFrame, D
     docs = arr_lines.groupBy("file_name").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda s: s["line"]), "\n").alias("doc"))
     doc_t = F.trim(F.col("doc"), F.lit(" \t\n\r\x0b\x0c"))
-    parsed = F.try_parse_json(doc_t)
-    ok = F.schema_of_variant(parsed).startswith("ARRAY") & doc_t.endswith("]")
-    checked = docs.withColumn("_arr", F.when(ok, F.try_variant_get(parsed, "$", "array<variant>")).otherwise(
+    # The parser ignores text after a value. Such text breaks one of the two wrappers or adds an item to the first.
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), doc_t, F.lit("]"))), "$", "array<array<variant>>")
+    named = F.try_parse_json(F.concat(F.lit('{"all":'), doc_t, F.lit("}")))
+    ok = F.coalesce((F.size(listed) == 1) & named.isNotNull(), F.lit(False))
+    checked = docs.withColumn("_arr", F.when(ok, listed[0]).otherwise(
         F.raise_error(F.concat(F.lit("malformed JSON array file "), F.col("file_name"))).cast("array<variant>")))
     arr_reports = checked.select("file_name", F.posexplode("_arr").alias("_i", "_v")).select(
         "file_name", (F.col("_i") + 1).cast("int").alias("item_no"), F.lit(None).cast("int").alias("line_no"), "_v")
