@@ -1,17 +1,19 @@
 """Scoring texts with n-gram counts kept in a log-frequency Bloom filter.
 
 Each word pair and word of the training texts enters one filter once per level of its count (1, 2-3, 4-7, ...). A count
-is read back by probing rising levels until one is absent. The filter's size follows the corpus up to `max_filter_bytes`;
-beyond that it stays bounded and reads some counts too high, but every text is still counted and scored.
+is read back by probing rising levels until one is absent. The filter grows with the corpus, so counts of a large one are as
+close as those of a small one. A small filter is broadcast. The parts of a larger one stay in a table, and the distinct keys
+of each batch of texts go to the parts that hold them; scores are the same either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from . import textcode as tc
@@ -41,10 +43,11 @@ def pair_keys(tokens: np.ndarray) -> np.ndarray:
 
 @dataclass
 class CountFilter:
-    """Quantised counts in blocks of 512 bits; all levels of a key lie in one block."""
+    """Quantised counts in blocks of 512 bits; all levels of a key lie in one block. `bits` begins with block `first`."""
 
     bits: np.ndarray
     blocks: int
+    first: int = 0
 
     @staticmethod
     def places(keys: np.ndarray, level: int) -> np.ndarray:
@@ -56,21 +59,25 @@ class CountFilter:
     def block(keys: np.ndarray, blocks: int) -> np.ndarray:
         return ((keys >> np.uint64(16)) % np.uint64(blocks)).astype(np.int64)
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The middle of the highest level that a key and all levels below it have; 0 for unseen keys."""
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The highest level that a key has together with all levels below it; 0 for unseen keys."""
         found, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
         for level in range(1, LEVELS):
-            at = self.places(keys[left], level) + self.block(keys[left], self.blocks) * BLOCK_BITS
+            at = self.places(keys[left], level) + (self.block(keys[left], self.blocks) - self.first) * BLOCK_BITS
             for i in range(len(at)):
                 there = (self.bits[at[i] >> 3] >> (at[i] & 7).astype(np.uint8)) & 1 > 0
                 left, at = left[there], at[:, there]
             if not len(left):
                 break
             found[left] = level
-        return self._middle(found)
+        return found
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        return self.middle(self.levels(keys))
 
     @staticmethod
-    def _middle(found: np.ndarray) -> np.ndarray:
+    def middle(found: np.ndarray) -> np.ndarray:
+        """The middle of the counts that each level stands for."""
         return np.where(found > 1, 1.5 * 2.0 ** (found - 1) - 0.5, found)
 
 
@@ -105,9 +112,13 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
-def build_filter(docs: DataFrame, tokens: int, bits_per_token: int = 8, max_filter_bytes: int = 1 << 28) -> CountFilter:
-    """The filter over all words and word pairs of the texts. Parts of it are built where their keys are gathered."""
-    blocks = max(1, min(tokens * bits_per_token, max_filter_bytes * 8) // BLOCK_BITS)
+def filter_blocks(tokens: int, bits_per_token: int = 8) -> int:
+    """How many blocks the filter of a corpus has."""
+    return max(1, tokens * bits_per_token // BLOCK_BITS)
+
+
+def filter_parts(docs: DataFrame, blocks: int) -> DataFrame:
+    """The filter over all words and word pairs of the texts: chunk, bits. Each part is built where its keys are gathered."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tc.chunks(batches, size=4 * tc.CHUNK_BYTES):
@@ -139,7 +150,12 @@ def build_filter(docs: DataFrame, tokens: int, bits_per_token: int = 8, max_filt
             yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["chunk", "bits"])
 
     chunks = -(-blocks // CHUNK_BLOCKS)
-    parts = docs.select("text").mapInArrow(gather, "chunk int, key long, c int").repartition(chunks, "chunk").mapInArrow(build, "chunk int, bits binary")
+    return docs.select("text").mapInArrow(gather, "chunk int, key long, c int").repartition(chunks, "chunk").mapInArrow(build, "chunk int, bits binary")
+
+
+def whole_filter(parts: DataFrame, blocks: int) -> CountFilter:
+    """The filter with all its parts in memory."""
+    chunks = -(-blocks // CHUNK_BLOCKS)
     size = CHUNK_BLOCKS * BLOCK_BITS // 8
     bits = np.zeros(chunks * size, np.uint8)
     for row in parts.toLocalIterator():
@@ -147,6 +163,65 @@ def build_filter(docs: DataFrame, tokens: int, bits_per_token: int = 8, max_filt
     return CountFilter(bits, blocks)
 
 
+def runs(values: pa.Array) -> list[tuple[int, int]]:
+    """Begin and end of each run of equal values."""
+    v = values.to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(v)) + 1).tolist(), len(v)] if len(v) else []
+    return list(zip(cuts, cuts[1:]))
+
+
+def numbered_batches(docs: DataFrame) -> DataFrame:
+    """The texts (doc_id, text, training) with the number of the batch that each is scored in, of bounded size."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for i, batch in enumerate(tc.chunks(batches)):
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), batch["text"], batch["training"], pa.array(np.full(batch.num_rows, first + i))], ["doc_id", "text", "training", "batch"])
+
+    return docs.mapInArrow(number, "doc_id long, text string, training boolean, batch long")
+
+
+def probed_keys(texts: DataFrame, parts: DataFrame, blocks: int, frequent: Broadcast) -> DataFrame:
+    """The levels of the keys that each batch of texts needs: batch, keys, levels. Unseen keys are left out.
+
+    Every key travels once per batch to the part of the filter that holds it. Parts come before their keys, so a task holds one
+    part at a time.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in runs(batch["batch"]):
+                tokens, _ = token_stream(tc.split_words(batch["text"].slice(a, b - a), tc.space_separated(), True))
+                keys = np.unique(np.r_[tokens[frequent.value.counts(tokens) == 0], pair_keys(tokens)])
+                chunk = CountFilter.block(keys, blocks) // CHUNK_BLOCKS
+                order = np.argsort(chunk, kind="stable")
+                chunk, first = np.unique(chunk[order], return_index=True)
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[first, len(keys)].astype(np.int32)), pa.array(keys[order].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(chunk.astype(np.int32)), pa.array(np.full(len(chunk), batch["batch"][a].as_py())), lists], ["chunk", "batch", "keys"])
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, part = None, None
+        for batch in batches:
+            for a, b in runs(batch["chunk"]):
+                chunk, bits = batch["chunk"][a].as_py(), batch["bits"][a].as_py()
+                if chunk != held:
+                    held, part = chunk, None if bits is None else CountFilter(np.frombuffer(bits, np.uint8), blocks, chunk * CHUNK_BLOCKS)
+                a += bits is not None
+                if part is None or a == b:
+                    continue
+                asked = batch["keys"].slice(a, b - a)
+                keys, n = asked.flatten().to_numpy().view(np.uint64), asked.value_lengths().to_numpy()
+                level = part.levels(keys)
+                seen = level > 0
+                ends = np.r_[0, np.cumsum(seen)][np.r_[0, np.cumsum(n)]].astype(np.int32)
+                lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x[seen])) for x in (keys.view(np.int64), level.astype(np.int8))]
+                yield pa.RecordBatch.from_arrays([batch["batch"].slice(a, b - a), *lists], ["batch", "keys", "levels"])
+
+    asked = texts.select("text", "batch").mapInArrow(ask, "chunk int, batch long, keys array<long>")
+    both = parts.unionByName(asked, allowMissingColumns=True).repartition(-(-blocks // CHUNK_BLOCKS), "chunk")
+    return both.sortWithinPartitions("chunk", F.col("bits").isNull()).mapInArrow(probe, "batch long, keys array<long>, levels array<byte>")
+
+
 def frequent_words(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
     """At most `most` of the most frequent words with their exact counts, and the count from which they are all there."""
     level, held = 62, 0
@@ -160,14 +235,15 @@ def frequent_words(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray,
     return word[order], c[order], 1 << level
 
 
-def score_texts(docs: DataFrame, training: Column, most_words: int = 1 << 20, max_filter_bytes: int = 1 << 28) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, most_words: int = 1 << 20, max_broadcast_bytes: int = 1 << 28) -> DataFrame:
     """Log10 probabilities of every text under the texts that `training` selects.
 
     Words end at white space, A to Z are lower-cased, and each text ends with one end token. Returns doc_id, training
     (boolean), n_tokens, n_known (tokens seen in training), train_tokens, base_score (single words, half a count added)
     and score (word pairs falling back on words). The weight of the fallback is the one of PRIORS under which training
     texts, each token taken out of its own counts, are likeliest. Null texts count as empty; without training texts every
-    token is unseen. Counts of at most `most_words` frequent words are broadcast, the others are joined.
+    token is unseen. Counts of at most `most_words` frequent words are broadcast, the others are joined. The filter is broadcast
+    up to `max_broadcast_bytes`; keys travel to a larger one.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
@@ -175,33 +251,56 @@ def score_texts(docs: DataFrame, training: Column, most_words: int = 1 << 20, ma
     total = words.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     n, scale = total.tokens, total.tokens + 0.5 * (total.words + 1)
     word, c, least = frequent_words(words, most_words)
-    model = spark.sparkContext.broadcast((WordCounts(word, c), build_filter(docs.where("training"), n, max_filter_bytes=max_filter_bytes)))
+    frequent_counts = spark.sparkContext.broadcast(WordCounts(word, c))
+    blocks = filter_blocks(n)
+    parts = filter_parts(docs.where("training"), blocks)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = model.value
+    def score(batch: pa.RecordBatch, counts: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
+        words = frequent_counts.value
         ends = words.counts(np.array([END], np.uint64))
+        tokens, doc = token_stream(tc.split_words(batch["text"], tc.space_separated(), True))
+        cut, size = np.searchsorted(doc, np.arange(batch.num_rows + 1)), batch.num_rows
+        alone = words.counts(tokens).astype(float)
+        frequent = alone > 0
+        base = np.where(frequent, np.log10((alone + 0.5) / scale), 0.0)
+        alone[~frequent] = counts(tokens[~frequent])
+        pair, before = counts(pair_keys(tokens)), np.r_[ends, alone[:-1]]
+        pair = np.minimum(pair, np.minimum(alone, before))
+        sums = lambda x: np.bincount(doc, x, size)
+        kept = [sums(np.log10((pair + m * (alone + 0.5) / scale) / (before + m))) for m in PRIORS]
+        own, less = np.maximum(pair - 1, 0), (np.maximum(alone - 1, 0) + 0.5) / scale
+        out = [sums(np.log10((own + m * less) / (np.maximum(before - 1, 0) + m))) for m in PRIORS]
+        rare = np.flatnonzero(~frequent)
+        lists = lambda rows: pa.ListArray.from_arrays(pa.array(np.arange(size + 1, dtype=np.int32) * len(PRIORS)), pa.array(np.stack(rows, 1).ravel()))
+        return pa.RecordBatch.from_arrays([
+            batch["doc_id"].cast(pa.int64()), batch["training"], pa.array(np.diff(cut)), pa.array(np.bincount(doc, frequent, size).astype(np.int64)), pa.array(sums(base)),
+            pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, cut).astype(np.int32)), pa.array(tokens[rare].view(np.int64))), lists(kept), lists(out),
+        ], ["doc_id", "training", "n_tokens", "n_frequent", "base", "rare", "scores", "left_out"])
+
+    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tc.chunks(batches):
-            tokens, doc = token_stream(tc.split_words(batch["text"], tc.space_separated(), True))
-            cut, size = np.searchsorted(doc, np.arange(batch.num_rows + 1)), batch.num_rows
-            alone = words.counts(tokens).astype(float)
-            frequent = alone > 0
-            base = np.where(frequent, np.log10((alone + 0.5) / scale), 0.0)
-            alone[~frequent] = counts.counts(tokens[~frequent])
-            pair, before = counts.counts(pair_keys(tokens)), np.r_[ends, alone[:-1]]
-            pair = np.minimum(pair, np.minimum(alone, before))
-            sums = lambda x: np.bincount(doc, x, size)
-            kept = [sums(np.log10((pair + m * (alone + 0.5) / scale) / (before + m))) for m in PRIORS]
-            own, less = np.maximum(pair - 1, 0), (np.maximum(alone - 1, 0) + 0.5) / scale
-            out = [sums(np.log10((own + m * less) / (np.maximum(before - 1, 0) + m))) for m in PRIORS]
-            rare = np.flatnonzero(~frequent)
-            lists = lambda rows: pa.ListArray.from_arrays(pa.array(np.arange(size + 1, dtype=np.int32) * len(PRIORS)), pa.array(np.stack(rows, 1).ravel()))
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"].cast(pa.int64()), batch["training"], pa.array(np.diff(cut)), pa.array(np.bincount(doc, frequent, size).astype(np.int64)), pa.array(sums(base)),
-                pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, cut).astype(np.int32)), pa.array(tokens[rare].view(np.int64))), lists(kept), lists(out),
-            ], ["doc_id", "training", "n_tokens", "n_frequent", "base", "rare", "scores", "left_out"])
+            yield score(batch, everything.value.counts)
+
+    def score_answered(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, level = (answers[c].combine_chunks().flatten().to_numpy() for c in ("keys", "levels"))
+        order = np.argsort(keys.view(np.uint64))
+        keys, level = np.r_[keys.view(np.uint64)[order], np.uint64(2**64 - 1)], np.r_[level[order], 0].astype(np.int64)
+
+        def counts(wanted: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(keys, wanted)
+            return CountFilter.middle(np.where(keys[at] == wanted, level[at], 0))
+
+        return pa.Table.from_batches([score(batch, counts) for batch in texts.combine_chunks().to_batches()])
 
     schema = "doc_id long, training boolean, n_tokens long, n_frequent long, base double, rare array<long>, scores array<double>, left_out array<double>"
-    scored = written(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    if blocks * BLOCK_BITS <= max_broadcast_bytes * 8:
+        everything = spark.sparkContext.broadcast(whole_filter(parts, blocks))
+        scored = docs.mapInArrow(score_all, schema)
+    else:
+        texts = written(numbered_batches(docs), "text-batches")
+        answers = probed_keys(texts, parts, blocks, frequent_counts)
+        scored = texts.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score_answered, schema)
+    scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     likely = scored.where("training").agg(*[F.sum(F.col("left_out")[i]) for i in range(len(PRIORS))]).first()
     best = max(range(len(PRIORS)), key=lambda i: likely[i] or 0.0) if likely[0] is not None else 0
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("n"))

@@ -148,6 +148,14 @@ def test_language_model(docs, nothing, texts):
     assert not language_model.score_texts(nothing, nothing["doc_id"] > 0).collect()
 
 
+def test_language_model_filter_grows_and_travels(docs, nothing):
+    """A filter too large to broadcast holds the same counts, so all scores stay the same."""
+    score = lambda d, **more: {r.doc_id: (r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in language_model.score_texts(d, d["doc_id"] % 2 == 1, most_words=50, **more).collect()}
+    assert score(docs, max_broadcast_bytes=1) == score(docs)
+    assert not score(nothing, max_broadcast_bytes=1)
+    assert language_model.filter_blocks(4 * 10**9) * language_model.BLOCK_BITS >= 8 * 4 * 10**9 - language_model.BLOCK_BITS
+
+
 def test_quality_model_and_rules(spark, nothing):
     rng = random.Random(3)
     rows = [(i, sentence(rng, 80) if i % 3 else (sentence(rng, 6) + " # | * ") * 12, "s", 0, "") for i in range(400)]
