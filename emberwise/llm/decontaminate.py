@@ -8,17 +8,20 @@ of words that cannot hold a window (their short word groups occur in no item) ar
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from . import textcode as tc
-from .common import load
+from .common import load, written
 
 BLOCK_WORDS = 200_000
 _SEED_WORDS = 3
+_ROW, _SPANS = "_row_number", "_item_spans"
 
 
 class ItemAutomaton:
@@ -165,6 +168,33 @@ def item_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Iterato
         yield block
 
 
+def _matches(docs: DataFrame, block: list[tuple[object, list[int]]], window: int, key: str) -> DataFrame:
+    """Per row of `docs` (`key`, a long, and text) its number of words, the spans inside windows of the block and the items found."""
+    shared = docs.sparkSession.sparkContext.broadcast(block)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = BenchmarkMatcher(shared.value, window)
+        for batch in tc.chunks(batches):
+            words = tc.split_words(batch["text"], tc.alphanumeric(), True)
+            hit, named = matcher.hits(words)
+            spans = [[] for _ in range(batch.num_rows)]
+            for d in named:
+                own = hit[words.first[d]:words.first[d + 1]].astype(np.int8)
+                edges = np.flatnonzero(np.diff(np.r_[0, own, 0]))
+                spans[d] = [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
+            items = [sorted({"" if x is None else str(x) for x in named.get(d, ())}) for d in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays([batch[key].cast(pa.int64()), pa.array(words.counts, pa.int64()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(items, pa.list_(pa.string()))], [key, "n_words", "spans", "items"])
+
+    return docs.select(key, "text").mapInArrow(scan, f"{key} long, n_words long, spans array<struct<start:long,end:long>>, items array<string>")
+
+
+def _merged(rows: DataFrame, blocks: Iterable[list[tuple[object, list[int]]]], window: int) -> DataFrame:
+    """What all blocks find in the numbered rows, one block after the other: a row for each with findings."""
+    parts = [written(_matches(rows, block, window, _ROW).where(F.size("items") > 0), "block-matches") for block in blocks]
+    # At most one row per block and document meets here.
+    return reduce(DataFrame.unionByName, parts).groupBy(_ROW).agg(F.flatten(F.collect_list("spans")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Per document the words and items that it shares with the benchmark.
 
@@ -173,26 +203,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     finds nothing. The benchmark is matched in blocks of bounded size, each one a broadcast automaton, so its total size
     has no limit; with several blocks their findings are merged per document. Repeated document ids are merged too.
     """
-    spark = docs.sparkSession
-    schema = "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>"
-    parts = []
-    for block in [*item_blocks(benchmark, block_words)] or [[]]:
-        shared = spark.sparkContext.broadcast(block)
-
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            matcher = BenchmarkMatcher(shared.value, window)
-            for batch in tc.chunks(batches):
-                words = tc.split_words(batch["text"], tc.alphanumeric(), True)
-                hit, named = matcher.hits(words)
-                spans = [[] for _ in range(batch.num_rows)]
-                for d in named:
-                    own = hit[words.first[d]:words.first[d + 1]].astype(np.int8)
-                    edges = np.flatnonzero(np.diff(np.r_[0, own, 0]))
-                    spans[d] = [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
-                items = [sorted({"" if x is None else str(x) for x in named.get(d, ())}) for d in range(batch.num_rows)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(words.counts, pa.int64()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(items, pa.list_(pa.string()))], ["doc_id", "n_words", "spans", "items"])
-
-        parts.append(docs.select("doc_id", "text").mapInArrow(scan, schema))
+    parts = [_matches(docs, block, window, "doc_id") for block in [*item_blocks(benchmark, block_words)] or [[]]]
     if len(parts) == 1:
         return parts[0]
     both = parts[0]
@@ -216,41 +227,59 @@ def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), (F.size("items") > 0).alias("contaminated"))
 
 
-def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_hit_share: float = 0.5) -> DataFrame:
+def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_hit_share: float = 0.5, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The documents without what they share with the benchmark.
 
     A document more than `max_hit_share` of whose words lie in item windows is dropped; from the others the hit words go,
-    with the separators between them. Untouched texts stay byte for byte. All other columns are kept.
+    with the separators between them. Untouched texts stay byte for byte. All other columns are kept. A benchmark of several
+    blocks is first matched as a whole against the texts as they are, so results do not depend on the blocks.
     """
     spark = docs.sparkSession
-    blocks = [spark.sparkContext.broadcast(block) for block in item_blocks(benchmark)]
     columns = docs.columns
 
-    def clean(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    def clean(batch: pa.RecordBatch, words: tc.Words, hit: np.ndarray, found: Iterable[int]) -> pa.RecordBatch:
+        keep, text = np.ones(batch.num_rows, bool), batch["text"].to_pylist()
+        data, offsets = tc.text_bytes(batch["text"])
+        for d in found:
+            a, b = words.first[d], words.first[d + 1]
+            own = hit[a:b]
+            if own.mean() > max_hit_share:
+                keep[d] = False
+                continue
+            edges = np.flatnonzero(np.diff(np.r_[0, own.astype(np.int8), 0])).reshape(-1, 2)
+            left, parts = int(offsets[d]), []
+            for x, y in edges.tolist():
+                parts.append(data[left:words.start[a + x]].tobytes())
+                left = int(words.start[a + y]) if a + y < b else int(words.end[a + y - 1])
+            text[d] = b"".join([*parts, data[left:offsets[d + 1]].tobytes()]).decode()
+        arrays = [pa.array(text, batch.schema.field(c).type) if c == "text" else batch[c] for c in columns]
+        return pa.RecordBatch.from_arrays(arrays, names=columns).filter(pa.array(keep))
+
+    def match_and_clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = BenchmarkMatcher(shared.value, window)
         for batch in tc.chunks(batches):
             words = tc.split_words(batch["text"], tc.alphanumeric(), True)
             hit, named = matcher.hits(words)
-            if not named:
-                yield batch
-                continue
-            keep, text = np.ones(batch.num_rows, bool), batch["text"].to_pylist()
-            data, offsets = tc.text_bytes(batch["text"])
-            for d in named:
-                a, b = words.first[d], words.first[d + 1]
-                own = hit[a:b]
-                if own.mean() > max_hit_share:
-                    keep[d] = False
-                    continue
-                edges = np.flatnonzero(np.diff(np.r_[0, own.astype(np.int8), 0])).reshape(-1, 2)
-                left, parts = int(offsets[d]), []
-                for x, y in edges.tolist():
-                    parts.append(data[left:words.start[a + x]].tobytes())
-                    left = int(words.start[a + y]) if a + y < b else int(words.end[a + y - 1])
-                text[d] = b"".join([*parts, data[left:offsets[d + 1]].tobytes()]).decode()
-            arrays = [pa.array(text, batch.schema.field(c).type) if c == "text" else batch[c] for c in columns]
-            yield pa.RecordBatch.from_arrays(arrays, schema=batch.schema).filter(pa.array(keep))
-
-    for shared in blocks:
-        docs = docs.mapInArrow(lambda batches, shared=shared: clean(batches, shared), docs.schema)
-    return docs
+            yield clean(batch, words, hit, named) if named else batch
+
+    def clean_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tc.chunks(batches):
+            words = tc.split_words(batch["text"], tc.alphanumeric(), True)
+            hit, found = np.zeros(len(words.hash), bool), []
+            for d, spans in enumerate(batch[_SPANS].to_pylist()):
+                for s in spans or ():
+                    hit[words.first[d] + s["start"]:words.first[d] + s["end"]] = True
+                if spans:
+                    found.append(d)
+            yield clean(batch, words, hit, found)
+
+    blocks = item_blocks(benchmark, block_words)
+    first, second = next(blocks, None), next(blocks, None)
+    if first is None:
+        return docs
+    if second is None:
+        shared = spark.sparkContext.broadcast(first)
+        return docs.mapInArrow(match_and_clean, docs.schema)
+    rows = written(docs.withColumn(_ROW, F.monotonically_increasing_id()), "numbered-documents")
+    spans = _merged(rows, chain([first, second], blocks), window).select(_ROW, F.col("spans").alias(_SPANS))
+    return rows.join(spans, _ROW, "left").select(*columns, _SPANS).mapInArrow(clean_found, docs.schema)

@@ -112,6 +112,19 @@ def test_decontamination(spark, docs, nothing, texts):
     assert decontaminate.find_contamination(docs, nothing.selectExpr("doc_id item_id", "text")).where("size(items) > 0").count() == 0
 
 
+def test_decontamination_does_not_depend_on_blocks(spark):
+    """Made-up texts: two items that together cover most of a document, overlap, or meet where a third one is cut out."""
+    w = [f"w{i}" for i in range(200)]
+    join = lambda *parts: " ".join(x for p in parts for x in p)
+    items = [(1, join(w[0:15])), (2, join(w[20:35])), (3, join(w[10:25])), (4, join(w[100:105], w[110:115]))]
+    rows = [(1, join(w[0:15], w[50:60], w[20:35], w[60:70])), (2, join(w[0:25], w[120:180])), (3, join(w[100:105], w[0:15], w[110:115], w[120:180])), (None, join(w[40:60])), (None, join(w[0:15], w[120:180]))]
+    docs, bench = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    want = {(2, join(w[120:180])), (3, join(w[100:105], w[110:115], w[120:180])), (None, join(w[40:60])), (None, join(w[120:180]))}
+    for block in (10**6, 5):
+        got = decontaminate.remove_contamination(docs, bench, block_words=block).collect()
+        assert len(got) == len(want) and {(r.doc_id, r.text) for r in got} == want
+
+
 def test_token_files(spark, docs, nothing, texts, tmp_path):
     from tokenizers import Tokenizer
 
