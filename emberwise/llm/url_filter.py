@@ -1,8 +1,8 @@
 """URL filters whose block decisions follow redirects and canonical links.
 
 Explicit rules judge the hosts and paths that they name. All addresses of one page (its redirect targets, its declared
-canonical address, and its own address without scheme, fragment, query, trailing slash or page ending) are joined to one
-component, and a block of any of them blocks the others, unless the component also holds an explicitly allowed address.
+canonical address, and its own address without scheme, fragment, tracking parameters, trailing slash or page ending) are
+joined to one component, and a block of any of them blocks the others, unless the component also holds an explicitly allowed address.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from .graph import connected_components
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+_QUERY = r"^[^?#]*\?([^#]*)"
+_TRACKING = r"(?i)^(utm_[^=]*|gclid|dclid|gbraid|wbraid|fbclid|msclkid|yclid|igshid|mc_cid|mc_eid)?(=|$)"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
@@ -28,9 +30,27 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _ADDRESS, 2), F.lit(""))
 
 
+def without_dots(path: Column) -> Column:
+    """A path whose '.' and '..' steps are taken."""
+    step = lambda taken, name: F.when(name == "..", F.slice(taken, F.lit(1), F.greatest(F.size(taken) - 1, F.lit(1)))).when(name == ".", taken).otherwise(F.concat(taken, F.array(name)))
+    steps = F.split(path, "/")
+    return F.when(path.contains("/."), F.array_join(F.aggregate(F.slice(steps, F.lit(2), F.size(steps)), F.array(F.lit("")), step), "/")).otherwise(path)
+
+
 def address(url: Column) -> Column:
-    """The form that all spellings of one page's address share."""
-    return F.concat(host_of(url), F.regexp_replace(path_of(url), r"(/index)?(\.html?)?/*$", ""))
+    """The form that all spellings of one page's address share. Its query stays, apart from known tracking parameters."""
+    query = F.array_join(F.filter(F.split(F.regexp_extract(url, _QUERY, 1), "&"), lambda p: ~p.rlike(_TRACKING)), "&")
+    return F.concat(host_of(url), F.regexp_replace(without_dots(path_of(url)), r"(/index)?(\.html?)?/*$", ""), F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
+
+
+def target_of(link: Column, url: Column) -> Column:
+    """The full URL that a link on the page `url` leads to; null for links that lead to no page, such as mailto:."""
+    link = F.regexp_replace(link, "(?i)&(amp|#38|#x26);", "&")
+    site, path = F.concat(F.lit("http://"), host_of(url)), path_of(url)
+    folder = F.when(path == "", "/").otherwise(F.regexp_replace(path, "[^/]*$", ""))
+    return (F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link).when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+            .when(F.startswith(link, F.lit("//")), F.concat(F.lit("http:"), link)).when(F.startswith(link, F.lit("/")), F.concat(site, link))
+            .when(F.startswith(link, F.lit("#")), url).when(F.startswith(link, F.lit("?")), F.concat(site, path, link)).otherwise(F.concat(site, folder, link)))
 
 
 def matching_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -61,8 +81,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     targets = F.array(*[F.regexp_extract(F.coalesce("html", F.lit("")), p, 1) for p in (_CANONICAL, _REFRESH)])
     linked = pages.where(host_of(F.col("url")) != "").select(known.alias("a"), "url", F.explode(targets).alias("to")).where(F.col("to") != "")
-    absolute = F.when(F.col("to").contains("://"), F.col("to")).when(F.startswith("to", F.lit("//")), F.concat(F.lit("http:"), "to")).when(F.startswith("to", F.lit("/")), F.concat(F.lit("http://"), host_of(F.col("url")), "to"))
-    components = connected_components(linked.select("a", address(absolute).alias("b")).where(F.col("b") != ""))
+    components = connected_components(linked.select("a", address(target_of(F.col("to"), F.col("url"))).alias("b")).where(F.col("b") != ""))
 
     group = F.coalesce("component", "address").alias("group")
     decided = judged.where(F.col("rule").isNotNull() & F.col("address").isNotNull()).groupBy("address").agg(F.bool_or("allowed").alias("allowed"))

@@ -205,7 +205,7 @@ def test_mixing(docs, nothing, texts):
 def test_url_filter(spark):
     link = '<link rel="canonical" href="{}">'
     pages = spark.createDataFrame([
-        (1, "http://Bad.com/x", ""), (2, "https://mirror.io/a?b", link.format("http://bad.com/x")), (3, "https://other.io/c", link.format("//mirror.io/a")),
+        (1, "http://Bad.com/x", ""), (2, "https://mirror.io/a?utm_source=b", link.format("http://bad.com/x")), (3, "https://other.io/c", link.format("//mirror.io/a")),
         (4, "https://good.bad.com/ok/1", ""), (5, None, "x"), (6, "no address", None), (7, "https://free.io/", None), (8, "https://mirror.io/a#top", None),
         (9, "http://bad.com/y", link.format("https://good.bad.com/ok/1")), (10, "https://alias.io/z", link.format("http://bad.com/y")),
     ], "page_id long, url string, html string")
@@ -215,6 +215,20 @@ def test_url_filter(spark):
                    7: (None, "allow"), 8: (None, "block"), 9: ("bad.com/", "block"), 10: (None, "allow")}
 
 
+def test_url_filter_follows_relative_links_and_keeps_queries(spark):
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    bad = canonical.format("http://bad.com/x")
+    pages = spark.createDataFrame([
+        (1, "http://bad.com/x", ""),
+        (2, "http://a.io/de/start.html", bad), (3, "http://a.io/home", refresh.format("de/start.html")), (4, "http://a.io/fr/b/c", canonical.format("../../de/./start")),
+        (5, "http://b.io/view?id=1&gclid=7", bad), (6, "http://b.io/view?id=2", None), (7, "http://b.io/view", None), (8, "http://b.io/view?p=3", refresh.format("?utm_medium=x&amp;id=1")),
+        (9, "http://c.io", canonical.format("start")), (10, "http://c.io/start", bad), (11, "http://d.io/x", canonical.format("mailto:x")), (12, "http://a.io/y", canonical.format("login?to=http://bad.com/x")),
+    ], "page_id long, url string, html string")
+    rules = spark.createDataFrame([("block", "bad.com/")], "verdict string, rule string")
+    got = {r.page_id for r in url_filter.judge_urls(pages, rules).where("verdict = 'block'").collect()}
+    assert got == {1, 2, 3, 4, 5, 8, 9, 10}
+
+
 def test_pieces_encode_like_whole_texts():
     """Texts made up for the test: blanks of several kinds, joined scripts and special tokens at random places."""
     from tokenizers import Tokenizer
