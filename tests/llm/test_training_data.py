@@ -72,11 +72,37 @@ def test_repeated_passages(docs, nothing, texts):
     assert not suffix_dedup.repeated_passages(nothing).collect() and not substring_dedup.deduplicated_texts(nothing).collect()
 
 
-def test_near_copy_groups(docs, nothing, texts):
-    sets, group = {}, {i: i for i in texts}
+def shingles(texts):
+    sets = {}
     for i, t in texts.items():
         w = re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
         sets[i] = {tuple(w[k:k + 5]) for k in range(len(w) - 4)} or ({tuple(w)} if w else set())
+    return sets
+
+
+def test_near_copy_links(spark, docs, nothing, texts):
+    """Also a made-up chain of texts, each with some words of the last one replaced, so that links pass from head to head."""
+    rng = random.Random(8)
+    chain = [sentence(rng, 400).split()]
+    for _ in range(40):
+        copy = list(rng.choice(chain[-4:]))
+        for at in rng.sample(range(400), rng.randint(1, 6)):
+            copy[at] = sentence(rng, 1)
+        chain.append(copy)
+    more = dict(enumerate([" ".join(c) for c in chain], 1000))
+    docs = docs.unionByName(spark.createDataFrame([(i, t, None, 0, "") for i, t in more.items()], COLUMNS))
+    sets = shingles({**texts, **more})
+    first = {i: min(j for j in sets if sets[j] == s) for i, s in sets.items() if s}
+    want = {(i, j, True) for i, j in first.items() if i != j}
+    names = set(first.values())
+    want |= {(a, b, False) for a in names for b in names if a > b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    got = [tuple(r) for r in jaccard_join.near_copy_links(docs).collect()]
+    assert len(want) > 100 and len(got) == len(want) and set(got) == want
+    assert not jaccard_join.near_copy_links(nothing).collect()
+
+
+def test_near_copy_groups(docs, nothing, texts):
+    sets, group = shingles(texts), {i: i for i in texts}
     for _ in texts:
         for a in texts:
             for b in texts:
