@@ -25,7 +25,9 @@ def parse_timestamp_text(c: Column, trim: bool = True) -> Column:
     year = F.substring(s, 1, 4).try_cast("int")
     ts = F.try_to_timestamp(full, F.lit("yyyy-MM-dd HH:mm:ss"))
     ok = s.rlike(DATE_TEXT_PATTERN) & year.between(MIN_YEAR, MAX_YEAR)
-    return F.when(ok, ts).cast("timestamp_ntz")
+    # Few texts have the length and the separator of a date; only those are worth matching and parsing.
+    dated = F.length(s).isin(10, 16, 19) & F.substring(s, 5, 1).isin("-", "/")
+    return F.when(dated, F.when(ok, ts)).cast("timestamp_ntz")
 
 
 def parse_iso_date(c: Column) -> Column:

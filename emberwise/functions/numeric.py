@@ -17,7 +17,7 @@ def parse_decimal(c: Column) -> Column:
 
 def parse_number_text(c: Column) -> Column:
     """Decimal parse after removing ',' and surrounding white space."""
-    return parse_decimal(F.trim(F.regexp_replace(c, ",", "")))
+    return parse_decimal(F.trim(F.replace(c, F.lit(","), F.lit(""))))
 
 
 def nan_to_null(c: Column) -> Column:

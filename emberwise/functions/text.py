@@ -33,7 +33,8 @@ def normalize_text(c: Column) -> Column:
     """Delete zero-width marks, turn NBSP and white-space runs into one space, trim."""
     no_marks = F.translate(c, INVISIBLE_MARKS[1:-1], "")
     # After collapsing, every white-space run is one ASCII space, which trim removes.
-    return F.trim(F.regexp_replace(no_marks, WHITESPACE_RUN, " "))
+    tidy = F.trim(F.regexp_replace(no_marks, WHITESPACE_RUN, " "))
+    return F.when(c.rlike("[^!-~]"), tidy).otherwise(c)  # visible ASCII alone has nothing to change
 
 
 def null_if_token(c: Column, tokens=NULL_TOKENS + SENTINEL_TOKENS) -> Column:

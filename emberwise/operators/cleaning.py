@@ -111,12 +111,14 @@ def standardized_long_form(raw: DataFrame, columns: list[str], extra: list[str]
     """long_form of the raw table with standardize_nulls applied to the text values.
 
     Standardising after the unpivot keeps one copy of the expression per row
-    instead of one per column.
+    instead of one per column. Exploding the result as an array of one makes
+    Spark compute it once, however often the value is used afterwards.
     """
     text = set(string_columns(raw))
     lf = long_form(raw, columns, extra=extra)
     is_text = F.col("column_name").isin(*[c for c in columns if c in text]) if text & set(columns) else F.lit(False)
-    return lf.withColumn("value", F.when(is_text, standardize_value(F.col("value"))).otherwise(F.col("value")))
+    value = F.when(is_text, standardize_value(F.col("value"))).otherwise(F.col("value"))
+    return lf.select(*(extra or []), "column_name", F.explode(F.array(value)).alias("value"))
 
 
 def distinct_profile_long(lf: DataFrame) -> DataFrame:
@@ -144,41 +146,32 @@ def constant_columns(profile: DataFrame) -> DataFrame:
     return profile.select("column_name", nd.alias("n_distinct"), (nd <= 1).alias("dropped"))
 
 
-def duplicate_columns(df: DataFrame, columns: list[str], standardize: bool = False) -> list[tuple[str, str | None]]:
-    """For each column in order, the first earlier kept column equal to it in every row.
+def row_salt(df: DataFrame) -> Column:
+    """A hash of the whole row, by which a column's fingerprint depends on where its values stand."""
+    return F.xxhash64(*[q(c) for c in df.columns])
 
-    Candidates come from an order-sensitive fingerprint (a sum of hashes of
-    each value salted with a hash of its whole row), so permuted copies do not
-    collide; every candidate pair is then confirmed by exact null-safe
-    equality. Columns of different types never match.
+
+def fingerprint(salt: Column, value: Column) -> Column:
+    """Aggregate that is equal for columns with equal values in every row, and hardly ever for others."""
+    return F.sum(F.xxhash64(salt, value).cast("decimal(20,0)")).alias("fingerprint")
+
+
+def duplicate_columns(df: DataFrame, fingerprints: dict[str, object]) -> dict[str, str | None]:
+    """For each column, in order, the first earlier kept column equal to it in every row after standardize_nulls.
+
+    Columns with equal fingerprints are compared value by value. Columns of different types never match.
     """
-    if not columns:
-        return []
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    salted = df.withColumn("_salt", F.xxhash64(*[q(c) for c in df.columns]))
-    lf = standardized_long_form(salted, columns, extra=["_salt"]) if standardize else long_form(salted, columns, extra=["_salt"])
-    fp = lf.groupBy("column_name").agg(F.sum(F.xxhash64("_salt", "value").cast("decimal(20,0)")).alias("fp"))
-    fp_by_col = {r["column_name"]: r["fp"] for r in fp.collect()}
-    fps = {c: (types[c], fp_by_col.get(c)) for c in columns}
-    pairs = []
-    for j, c in enumerate(columns):
-        for b in columns[:j]:
-            if fps[b] == fps[c]:
-                pairs.append((b, c))
-    confirmed = set()
+    types, columns = dict(df.dtypes), list(fingerprints)
+    pairs = [(b, c) for j, c in enumerate(columns) for b in columns[:j] if (types[b], fingerprints[b]) == (types[c], fingerprints[c])]
+    equal = set()
     if pairs:
-        if standardize:
-            df = standardize_nulls(df.select(*[q(x) for x in sorted({x for p in pairs for x in p})]))
-        checks = [F.bool_and(q(b).eqNullSafe(q(c))).alias(f"eq{i}") for i, (b, c) in enumerate(pairs)]
-        eq_row = df.agg(*checks).collect()[0]
-        confirmed = {pairs[i] for i in range(len(pairs)) if eq_row[i] in (True, None)}
-    out, kept = [], []
+        compared = standardize_nulls(df.select(*[q(x) for x in sorted({x for p in pairs for x in p})]))
+        row = compared.agg(*[F.bool_and(q(b).eqNullSafe(q(c))) for b, c in pairs]).first()
+        equal = {p for p, same in zip(pairs, row) if same in (True, None)}
+    copies: dict[str, str | None] = {}
     for c in columns:
-        dup = next((b for b in kept if (b, c) in confirmed), None)
-        out.append((c, dup))
-        if dup is None:
-            kept.append(c)
-    return out
+        copies[c] = next((b for b in copies if copies[b] is None and (b, c) in equal), None)
+    return copies
 
 
 def infer_types(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -186,15 +179,22 @@ def infer_types(df: DataFrame, columns: list[str]) -> DataFrame:
     return infer_types_long(long_form(df, columns))
 
 
+def parse_counts(value: Column) -> list[Column]:
+    """Aggregates n_number and n_date: how many of the standardised texts parse as a number, and as a timestamp."""
+    may_be_number = F.substring(value, 1, 1).isin(*"0123456789+-.,")
+    return [F.count(F.when(may_be_number, parse_number_text(value))).alias("n_number"), F.count(parse_timestamp_text(value)).alias("n_date")]
+
+
+def inferred_type(number_rate: Column, date_rate: Column) -> Column:
+    return (F.when((number_rate >= NUMERIC_PARSE_THRESHOLD) & (number_rate >= date_rate), "double")
+            .when(date_rate >= DATETIME_PARSE_THRESHOLD, "timestamp").otherwise("string"))
+
+
 def infer_types_long(lf: DataFrame) -> DataFrame:
     """infer_types from a (column_name, value) long form of standardised text."""
-    num_ok = F.coalesce(parse_number_text(F.col("value")).isNotNull(), F.lit(False))
-    date_ok = F.coalesce(parse_timestamp_text(F.col("value")).isNotNull(), F.lit(False))
-    rates = lf.groupBy("column_name").agg(F.avg(num_ok.cast("double")).alias("nr"), F.avg(date_ok.cast("double")).alias("dr"))
-    nr, dr = F.coalesce("nr", F.lit(0.0)), F.coalesce("dr", F.lit(0.0))
-    kind = (F.when((nr >= NUMERIC_PARSE_THRESHOLD) & (nr >= dr), "double")
-            .when(dr >= DATETIME_PARSE_THRESHOLD, "timestamp").otherwise("string"))
-    return rates.select("column_name", nr.alias("numeric_rate"), dr.alias("date_rate"), kind.alias("inferred_type"))
+    found = lf.groupBy("column_name").agg(F.count("*").alias("n"), *parse_counts(F.col("value")))
+    rates = found.select("column_name", (F.col("n_number") / F.col("n")).alias("numeric_rate"), (F.col("n_date") / F.col("n")).alias("date_rate"))
+    return rates.withColumn("inferred_type", inferred_type(F.col("numeric_rate"), F.col("date_rate")))
 
 
 def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, functions as F
 
-from .cleaning import (LABEL_COLUMN, apply_types, distinct_profile_long, duplicate_columns, infer_types_long, q,
+from .cleaning import (LABEL_COLUMN, apply_types, duplicate_columns, fingerprint, inferred_type, parse_counts, q, row_salt,
                        standardize_nulls, standardized_long_form, string_columns)
 
 
@@ -16,15 +16,13 @@ class PolicySchema:
 
     ``constant``: columns with at most one distinct value (null counted);
     ``duplicate_of``: column -> earlier equal column (None when kept);
-    ``types``: inferred type per text column (label excluded);
-    ``distinct``: non-null distinct counts per column, for categorical marks.
+    ``types``: inferred type per text column (label excluded).
     """
     label: str
     columns: list[str]
     constant: list[str] = field(default_factory=list)
     duplicate_of: dict[str, str | None] = field(default_factory=dict)
     types: dict[str, str] = field(default_factory=dict)
-    distinct: dict[str, int] = field(default_factory=dict)
 
     @property
     def dropped(self) -> set[str]:
@@ -46,13 +44,16 @@ class PolicySchema:
 
 
 def fit_policy_schema(raw: DataFrame, label: str = LABEL_COLUMN) -> PolicySchema:
-    """Profile the table once per decision: distinct counts, duplicates, parse rates."""
-    cols = [c for c in raw.columns if c != label]
-    lf = standardized_long_form(raw, cols)
-    prof = {r["column_name"]: (r["n_distinct_non_null"], r["has_null"]) for r in distinct_profile_long(lf).collect()}
-    constant = [c for c in cols if prof[c][0] + (1 if prof[c][1] else 0) <= 1]
-    remaining = [c for c in cols if c not in constant]
-    dups = dict(duplicate_columns(raw, remaining, standardize=True))
-    text_cols = [c for c in string_columns(raw) if c != label]
-    types = {r["column_name"]: r["inferred_type"] for r in infer_types_long(lf.where(F.col("column_name").isin(*text_cols))).collect()}
-    return PolicySchema(label, list(raw.columns), constant, dups, types, {c: prof[c][0] for c in cols})
+    """Profile the table in one pass: nulls, whether values differ, fingerprints and parse rates of all columns."""
+    columns, text = [c for c in raw.columns if c != label], set(string_columns(raw))
+    value, rows = F.col("value"), standardized_long_form(raw.withColumn("_salt", row_salt(raw)), columns, extra=["_salt"])
+    profile = rows.groupBy("column_name").agg(
+        F.count("*").alias("n"), F.count("value").alias("n_known"), F.min(F.when(value.isNotNull(), F.xxhash64(value))).alias("low"),
+        F.max(F.when(value.isNotNull(), F.xxhash64(value))).alias("high"), fingerprint(F.col("_salt"), value), *parse_counts(value))
+    kind = inferred_type(F.col("n_number") / F.col("n"), F.col("n_date") / F.col("n"))
+    found = {r.column_name: r for r in profile.withColumn("kind", kind).collect()}
+    if not found:  # an empty table says nothing about its columns
+        return PolicySchema(label, list(raw.columns), columns, {}, {c: "string" for c in columns if c in text})
+    constant = [c for c in columns if found[c].n_known == 0 or (found[c].n_known == found[c].n and found[c].low == found[c].high)]
+    copies = duplicate_columns(raw, {c: found[c].fingerprint for c in columns if c not in constant})
+    return PolicySchema(label, list(raw.columns), constant, copies, {c: found[c].kind for c in columns if c in text})
