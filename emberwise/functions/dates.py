@@ -18,16 +18,12 @@ def parse_timestamp_text(c: Column, trim: bool = True) -> Column:
     calendar dates, day-first dates and impossible dates give null.
     """
     s = F.trim(c) if trim else c
-    norm = F.regexp_replace(s, "/", "-")
-    full = (F.when(F.length(norm) == 10, F.concat(norm, F.lit(" 00:00:00")))
-            .when(F.length(norm) == 16, F.concat(norm, F.lit(":00")))
-            .otherwise(norm))
-    year = F.substring(s, 1, 4).try_cast("int")
-    ts = F.try_to_timestamp(full, F.lit("yyyy-MM-dd HH:mm:ss"))
-    ok = s.rlike(DATE_TEXT_PATTERN) & year.between(MIN_YEAR, MAX_YEAR)
+    # The time that the text lacks: all of it after 10 characters, the seconds after 16.
+    rest = F.substring(F.lit(" 00:00:00"), F.length(s) - 9, F.lit(9))
+    ts = F.try_to_timestamp(F.concat(F.translate(s, "/", "-"), rest), F.lit("yyyy-MM-dd HH:mm:ss"))
     # Few texts have the length and the separator of a date; only those are worth matching and parsing.
     dated = F.length(s).isin(10, 16, 19) & F.substring(s, 5, 1).isin("-", "/")
-    return F.when(dated, F.when(ok, ts)).cast("timestamp_ntz")
+    return F.when(dated & s.rlike(DATE_TEXT_PATTERN) & F.substring(s, 1, 4).between(str(MIN_YEAR), str(MAX_YEAR)), ts).cast("timestamp_ntz")
 
 
 def parse_iso_date(c: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from ..functions.dates import parse_timestamp_text
 from ..functions.numeric import clip, parse_decimal, parse_number_text
-from ..functions.text import MISSING, normalize_text, standardize_value, WHITESPACE_CLASS
+from ..functions.text import MISSING, normalize_text, null_if_token, standardize_value, WHITESPACE_CLASS
 from .quantiles import column_counts, exact_order_statistics, quantile_positions, interpolate
 
 LABEL_COLUMN = "risk_score"
@@ -117,8 +117,10 @@ def standardized_long_form(raw: DataFrame, columns: list[str], extra: list[str]
     text = set(string_columns(raw))
     lf = long_form(raw, columns, extra=extra)
     is_text = F.col("column_name").isin(*[c for c in columns if c in text]) if text & set(columns) else F.lit(False)
-    value = F.when(is_text, standardize_value(F.col("value"))).otherwise(F.col("value"))
-    return lf.select(*(extra or []), "column_name", F.explode(F.array(value)).alias("value"))
+    for step in (normalize_text, null_if_token):
+        value = F.when(is_text, step(F.col("value"))).otherwise(F.col("value"))
+        lf = lf.select(*(extra or []), "column_name", F.explode(F.array(value)).alias("value"))
+    return lf
 
 
 def distinct_profile_long(lf: DataFrame) -> DataFrame:
