@@ -118,20 +118,26 @@ def filter_blocks(tokens: int, bits_per_token: int = 8) -> int:
 
 
 def filter_parts(docs: DataFrame, blocks: int) -> DataFrame:
-    """The filter over all words and word pairs of the texts: chunk, bits. Each part is built where its keys are gathered."""
+    """The filter over all words and word pairs of the texts: chunk, bits. Each part is built where its keys are gathered.
+
+    A batch of texts sends each part one list of keys: a row per key would take half as much disk again in the shuffle.
+    """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tc.chunks(batches, size=4 * tc.CHUNK_BYTES):
             stream, _ = token_stream(tc.split_words(batch["text"], tc.space_separated(), True))
             key, c = np.unique(np.concatenate([stream, pair_keys(stream)]), return_counts=True)
             chunk = CountFilter.block(key, blocks) // CHUNK_BLOCKS
-            yield pa.RecordBatch.from_arrays([pa.array(chunk.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(c.astype(np.int32))], ["chunk", "key", "c"])
+            order = np.argsort(chunk, kind="stable")
+            part, first = np.unique(chunk[order], return_index=True)
+            lists = lambda values: pa.ListArray.from_arrays(pa.array(np.r_[first, len(order)].astype(np.int32)), pa.array(values[order]))
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), lists(key.view(np.int64)), lists(c.astype(np.int32))], ["chunk", "keys", "counts"])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = [], []
         for batch in batches:
-            keys.append(batch["key"].to_numpy().view(np.uint64).copy())
-            counts.append(batch["c"].to_numpy().astype(np.int64))
+            keys.append(batch["keys"].flatten().to_numpy().view(np.uint64).copy())
+            counts.append(batch["counts"].flatten().to_numpy().astype(np.int64))
         if not keys:
             return
         key, c = np.concatenate(keys), np.concatenate(counts)
@@ -150,7 +156,7 @@ def filter_parts(docs: DataFrame, blocks: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["chunk", "bits"])
 
     chunks = -(-blocks // CHUNK_BLOCKS)
-    return docs.select("text").mapInArrow(gather, "chunk int, key long, c int").repartition(chunks, "chunk").mapInArrow(build, "chunk int, bits binary")
+    return docs.select("text").mapInArrow(gather, "chunk int, keys array<long>, counts array<int>").repartition(chunks, "chunk").mapInArrow(build, "chunk int, bits binary")
 
 
 def whole_filter(parts: DataFrame, blocks: int) -> CountFilter:
