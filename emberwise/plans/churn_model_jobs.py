@@ -19,7 +19,7 @@ def churn_train_test(spark: SparkSession, tables_dir: str):
     feats = state.transform(CH.dedup_keep_last(snaps), keep=["record_id", CH.LABEL]).where(F.col(CH.LABEL).isNotNull())
     feats = feats.withColumn("label", F.col(CH.LABEL).cast("double"))
     split = stratified_split(feats, CH.LABEL, seeded_digest(42, F.col("record_id")), ["record_id"],
-                             test_num=20, test_den=100, val_num=0).drop("_rank")
+                             test_num=20, test_den=100, val_num=0)
     return state, split.persist()
 
 

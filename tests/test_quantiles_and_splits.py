@@ -63,3 +63,21 @@ def test_global_positions(spark):
     got = S.global_positions(df, ["f", "i"]).select("f", "i", "position").collect()
     want = sorted((r["f"], r["i"]) for r in got)
     assert sorted((r["position"], (r["f"], r["i"])) for r in got) == [(p + 1, k) for p, k in enumerate(want)]
+
+
+def test_split_moves_no_rows(spark):
+    df = spark.range(300).selectExpr("id", "int(id % 3) y", "string(id) wide")
+    plan = S.stratified_split(df, "y", F.md5(F.col("wide")), ["wide"])._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_split_of_rows_that_share_a_digest(spark):
+    rows = [(k % 2, k // 20, k) for k in range(200)] + [(0, 3, None)] * 3
+    df = spark.createDataFrame(rows, "y int, k int, v int").repartition(3)
+    found = S.stratified_split(df, "y", F.md5(F.col("k").cast("string")), ["v"])
+    ranked = S.rank_by_digest(df, F.md5(F.col("k").cast("string")), ["v"], ["y"], "r").collect()
+    counts = {y: sum(r.y == y for r in ranked) for y in (0, 1)}
+    test = S.largest_remainder_quotas(counts, S.ceil_div(15 * len(rows), 100))
+    val = S.largest_remainder_quotas({y: counts[y] - test[y] for y in counts}, S.ceil_div(3 * (len(rows) - sum(test.values())), 17))
+    want = [(r.y, r.k, r.v, "test" if r.r < test[r.y] else "val" if r.r < test[r.y] + val[r.y] else "train") for r in ranked]
+    assert sorted(((r.y, r.k, r.v, r.split) for r in found.collect()), key=repr) == sorted(want, key=repr)
