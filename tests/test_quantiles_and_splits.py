@@ -81,3 +81,14 @@ def test_split_of_rows_that_share_a_digest(spark):
     val = S.largest_remainder_quotas({y: counts[y] - test[y] for y in counts}, S.ceil_div(3 * (len(rows) - sum(test.values())), 17))
     want = [(r.y, r.k, r.v, "test" if r.r < test[r.y] else "val" if r.r < test[r.y] + val[r.y] else "train") for r in ranked]
     assert sorted(((r.y, r.k, r.v, r.split) for r in found.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_quantile_passes_do_not_compute_the_columns_again(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(x: float) -> float:
+        computed.add(1)
+        return x * x
+
+    df = spark.range(100).select(F.udf(counted, "double")(F.col("id").cast("double")).alias("x"))
+    assert exact_quantiles(df, ["x"], [0.5, 0.9])["x"][0] == (49 ** 2 + 50 ** 2) / 2 and computed.value == 100
