@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from emberwise.operators import features as FE
 from emberwise.functions.text import MISSING
 from emberwise.plans.feature_jobs import closed_vocabulary
 from emberwise.plans.policy_jobs import stratified_split
@@ -23,3 +26,17 @@ def test_listed_and_joined_vocabularies_agree(spark, tmp_path):
         assert sorted((r.policy_id, r.column_name, r.value_out) for r in got.collect()) == sorted(want)
     listed = closed_vocabulary(spark, str(tmp_path))
     assert "Broadcast" in listed._jdf.queryExecution().executedPlan().toString() and len(rows_of(listed)) == 402
+
+
+def _counted_texts(spark, read):
+    def counted(x: int) -> str:
+        read.add(1)
+        return None if x == 7 else f"v{x % 5}"
+
+    return spark.range(40).select(F.udf(counted, "string")("id").alias("a"), F.lit("b").alias("b"))
+
+
+def test_frequent_values_and_missing_come_from_one_pass(spark):
+    read = spark.sparkContext.accumulator(0)
+    found = FE.top_k_vocabulary(_counted_texts(spark, read), ["a", "b"], cap=3).collect()
+    assert sorted(map(tuple, found)) == [("a", "Missing", 1), ("a", "v0", 8), ("a", "v1", 8), ("b", "Missing", 0), ("b", "b", 40)] and read.value == 40
