@@ -92,3 +92,15 @@ def test_quantile_passes_do_not_compute_the_columns_again(spark):
 
     df = spark.range(100).select(F.udf(counted, "double")(F.col("id").cast("double")).alias("x"))
     assert exact_quantiles(df, ["x"], [0.5, 0.9])["x"][0] == (49 ** 2 + 50 ** 2) / 2 and computed.value == 100
+
+
+def test_split_reads_the_rows_twice_to_find_where_parts_end(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(x: int) -> int:
+        read.add(1)
+        return x % 3
+
+    df = spark.range(90).select("id", F.udf(counted, "int")("id").alias("y"))
+    S.stratified_split(df, "y", F.md5(F.col("id").cast("string")), ["id"])
+    assert read.value <= 180
