@@ -104,3 +104,11 @@ def test_split_reads_the_rows_twice_to_find_where_parts_end(spark):
     df = spark.range(90).select("id", F.udf(counted, "int")("id").alias("y"))
     S.stratified_split(df, "y", F.md5(F.col("id").cast("string")), ["id"])
     assert read.value <= 180
+
+
+def test_quantile_passes_do_not_make_a_row_of_each_value(spark, monkeypatch):
+    df, plans = spark.range(50).selectExpr("double(id) x", "double(id * id) y"), []
+    collect = type(df).collect
+    monkeypatch.setattr(type(df), "collect", lambda self: plans.append(self._jdf.queryExecution().optimizedPlan().toString()) or collect(self))
+    assert exact_quantiles(df, ["x", "y"], [0.5]) == {"x": [24.5], "y": [(24 ** 2 + 25 ** 2) / 2]}
+    assert plans and not any("Generate" in p for p in plans)
