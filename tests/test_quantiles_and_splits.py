@@ -101,9 +101,9 @@ def test_split_reads_the_rows_twice_to_find_where_parts_end(spark):
         read.add(1)
         return x % 3
 
-    df = spark.range(90).select("id", F.udf(counted, "int")("id").alias("y"))
+    df = spark.range(90).select("id", F.udf(counted, "int").asNondeterministic()("id").alias("y"))  # so that filters do not repeat it
     S.stratified_split(df, "y", F.md5(F.col("id").cast("string")), ["id"])
-    assert read.value <= 180
+    assert read.value == 180
 
 
 def test_quantile_passes_do_not_make_a_row_of_each_value(spark, monkeypatch):

@@ -40,3 +40,11 @@ def test_frequent_values_and_missing_come_from_one_pass(spark):
     read = spark.sparkContext.accumulator(0)
     found = FE.top_k_vocabulary(_counted_texts(spark, read), ["a", "b"], cap=3).collect()
     assert sorted(map(tuple, found)) == [("a", "Missing", 1), ("a", "v0", 8), ("a", "v1", 8), ("b", "Missing", 0), ("b", "b", 40)] and read.value == 40
+
+
+def test_one_hot_vocabularies_come_from_one_pass(spark):
+    read = spark.sparkContext.accumulator(0)
+    texts = _counted_texts(spark, read)
+    found = FE.one_hot_vocabulary(texts, ["a", "b"], max_values=5).collect()
+    assert sorted(map(tuple, found)) == [("b", 0, "b", "b__oh__b"), ("b", 1, "Missing", "b__oh__Missing")] and read.value == 40
+    assert [r.value for r in FE.one_hot_vocabulary(texts, ["a"], max_values=6).orderBy("position").collect()] == ["Missing", "v0", "v1", "v2", "v3", "v4"]
